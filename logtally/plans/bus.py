@@ -189,3 +189,27 @@ def archive_logs_by_day(spark: SparkSession, base: str) -> DataFrame:
     path = output_folder(spark, "archive", base)
     archive_by_day(read_records(spark, base), path)
     return archived_folders(spark, path)
+
+
+# Reference SQL (DuckDB) restating the results above, used by the tests.
+TOPIC_THROUGHPUT_SQL = """
+SELECT topic, time_bucket(INTERVAL 1 MINUTE, ingest_ts) AS minute, count(*) AS records,
+       CAST(coalesce(sum(octet_length(encode(value))), 0) AS BIGINT) AS bytes, count(DISTINCT msg_key) AS keys,
+       count(*) FILTER (WHERE value IS NULL) AS null_values
+FROM log_messages GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM log_messages)
+SELECT t.topic, t.records, t.records - d1.n AS repeated_rows, d1.nv - d2.pairs AS resent
+FROM (SELECT topic, count(*) AS records FROM log_messages GROUP BY topic) t
+JOIN (SELECT topic, count(*) AS n, count(*) FILTER (WHERE value IS NOT NULL) AS nv FROM d GROUP BY topic) d1 USING (topic)
+LEFT JOIN (SELECT topic, count(*) AS pairs FROM (SELECT DISTINCT topic, msg_key, value FROM d WHERE value IS NOT NULL)
+           GROUP BY topic) d2 USING (topic)
+"""
+
+DEDUPE_SQL = """
+SELECT topic, kafka_partition, kafka_offset, msg_key, value, ingest_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, msg_key, value ORDER BY ingest_ts, kafka_partition, kafka_offset) AS rn
+  FROM log_messages WHERE value IS NOT NULL) WHERE rn = 1
+"""

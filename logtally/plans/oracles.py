@@ -1,3 +1,12 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return, used by the tests."""
+"""Reference SQL statements by query name (DuckDB dialect, tables as views under their names)."""
 
-ORACLES: dict[str, str] = {}
+from . import alarms, bus
+
+ORACLES: dict[str, str] = {
+    "ban_alarm": alarms.BAN_ALARM_SQL,
+    "app_error_minute_counts": alarms.ERROR_MINUTE_COUNTS_SQL,
+    "app_error_alarm": alarms.APP_ERROR_ALARM_SQL,
+    "topic_throughput": bus.TOPIC_THROUGHPUT_SQL,
+    "duplicate_delivery_report": bus.DUPLICATE_DELIVERY_SQL,
+    "dedupe_log_messages": bus.DEDUPE_SQL,
+}
