@@ -132,12 +132,12 @@ def error_moving_sum(spark: SparkSession, base: str) -> DataFrame:
     return moving_sums(errors(spark, base))
 
 
-TAIL_ORDER = [F.col("mtime").desc(), F.col("ingest_ts").desc(), F.col("topic").desc(),
-              F.col("kafka_partition").desc(), F.col("kafka_offset").desc()]
+TAIL_KEYS = ["mtime", "ingest_ts", "topic", "kafka_partition", "kafka_offset"]
 
 
 def tail(err: DataFrame, n: int = 20, skip: int = 0) -> DataFrame:
     """Rows ``skip+1 .. skip+n`` of the newest-first order, with their position."""
+    TAIL_ORDER = [F.col(c).desc() for c in TAIL_KEYS]
     page = timed(err).orderBy(*TAIL_ORDER).offset(skip).limit(n) if skip else timed(err).orderBy(*TAIL_ORDER).limit(n)
     pos = F.row_number().over(Window.orderBy(*TAIL_ORDER)) + F.lit(skip)
     return page.select(
