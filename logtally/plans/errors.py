@@ -491,3 +491,66 @@ def errors_by_owner(err: DataFrame, registry: DataFrame) -> DataFrame:
 
 def error_by_app_owner(spark: SparkSession, base: str) -> DataFrame:
     return errors_by_owner(errors(spark, base), read_registry(spark, base))
+
+
+# Reference SQL (DuckDB) restating some results above, used by the tests.
+from .sqlref import decoded_cte as _cte, local_date_sql as _ld, window_sql as _win
+
+_ERRORS = _cte(
+    "svc_error",
+    [
+        ("$.headers.app_id", "app_id", "int"),
+        ("$.logs.related_app_id", "related_app_id", "int"),
+        ("$.logs.child_app", "child_app", "string"),
+        ("$.logs.summary", "summary", "string"),
+        ("$.logs.level", "level", "int"),
+        ("$.logs.ip", "ip", "string"),
+        ("$.logs.detail", "detail", "string"),
+        ("$.logs.mtime", "mtime", "int"),
+    ],
+)
+
+ERROR_ROLLUP_SQL = f"""
+WITH {_ERRORS}
+SELECT app_id, child_app, level, CAST(GROUPING(app_id, child_app, level) AS INTEGER) AS rolled, count(*) AS records
+FROM dec GROUP BY ROLLUP (app_id, child_app, level)
+"""
+
+SEVERE_ERROR_SQL = f"""
+WITH {_ERRORS}
+SELECT topic, kafka_partition, kafka_offset, child_app, summary, level, ip, mtime FROM dec
+WHERE level >= 3 AND child_app IN ('gateway', 'paysvc', 'authsvc')
+  AND (contains(summary, 'timeout') OR ip IS NULL OR ip = '')
+"""
+
+SEVERITY_LABEL_SQL = f"""
+WITH {_ERRORS}
+SELECT CASE level WHEN 4 THEN 'critical' WHEN 3 THEN 'major' WHEN 2 THEN 'minor' WHEN 1 THEN 'info' ELSE 'unknown' END
+         AS severity,
+       CASE WHEN ip IS NULL OR ip = '' THEN 'unknown' ELSE ip END AS server,
+       count(*) AS records, count(*) FILTER (WHERE detail IS NOT NULL AND detail <> '') AS with_detail
+FROM dec GROUP BY 1, 2
+"""
+
+TOP_SUMMARIES_SQL = f"""
+WITH {_ERRORS},
+c AS (SELECT {_ld('mtime')} AS mdate, app_id, summary, count(*) AS records FROM dec WHERE mtime IS NOT NULL GROUP BY 1, 2, 3),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY mdate, app_id ORDER BY records DESC) AS INTEGER) AS rnk FROM c)
+SELECT mdate, app_id, summary, records, rnk FROM r WHERE rnk <= 3
+"""
+
+MINUTE_TO_HOUR_SQL = f"""
+WITH {_ERRORS},
+m AS (SELECT child_app, {_win('CAST(mtime AS BIGINT)', 60)} AS w, count(*) AS n FROM dec WHERE mtime IS NOT NULL GROUP BY 1, 2)
+SELECT child_app, CAST({_win("w", 3600)} AS INTEGER) AS hour, CAST(sum(n) AS BIGINT) AS records, count(*) AS active_minutes,
+       max(n) AS peak, CAST(arg_min(w, -n * 100000000000 + w) AS INTEGER) AS peak_mtime
+FROM m GROUP BY child_app, {_win('w', 3600)}
+"""
+
+SLIDING_5M_SQL = f"""
+WITH {_ERRORS},
+m AS (SELECT app_id, {_win('CAST(mtime AS BIGINT)', 60)} AS w FROM dec WHERE mtime IS NOT NULL),
+s AS (SELECT app_id, w - k * 60 AS s FROM m, range(0, 5) t(k))
+SELECT app_id, CAST(s AS INTEGER) AS window_start, CAST(s + 300 AS INTEGER) AS window_end, count(*) AS records
+FROM s GROUP BY app_id, s
+"""

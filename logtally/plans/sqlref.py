@@ -50,7 +50,7 @@ def decoded_cte(log_name: str, specs: list[tuple[str, str, str]], name: str = "d
 
 
 def local_date_sql(epoch: str) -> str:
-    return f"strftime(make_timestamp(({epoch} + 28800) * 1000000), '%Y-%m-%d')"
+    return f"strftime(make_timestamp((CAST({epoch} AS BIGINT) + 28800) * 1000000), '%Y-%m-%d')"
 
 
 def window_sql(epoch: str, size: int) -> str:

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from logtally.plans import alarms, bus
+from logtally.plans import alarms, bus, errors
 from logtally.plans.oracles import ORACLES
 
 QUERIES = {
@@ -18,6 +18,12 @@ QUERIES = {
     "topic_throughput": bus.topic_throughput,
     "duplicate_delivery_report": bus.duplicate_delivery_report,
     "dedupe_log_messages": bus.dedupe_log_messages,
+    "error_rollup": errors.error_rollup,
+    "severe_error_filter": errors.severe_error_filter,
+    "error_severity_label": errors.error_severity_label,
+    "top_error_summaries": errors.top_error_summaries,
+    "error_minute_to_hour": errors.error_minute_to_hour,
+    "error_sliding_5m": errors.error_sliding_5m,
 }
 
 
