@@ -38,3 +38,35 @@ def max_before(
     return joined.withColumn(
         out_col, F.greatest(F.col("_prior"), F.max(value_col).over(inside))
     ).drop(b, "_prior")
+
+
+def with_previous(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: F.Column,
+    carry: Sequence[str],
+) -> DataFrame:
+    """Add ``prev_<c>`` for each ``carry`` column: its value on the previous row of the key in ``order``.
+
+    ``bucket`` must not decrease along ``order`` (for example the hour of the
+    first order column).  Rows are ordered inside each (key, bucket); the first
+    row of a bucket takes the last row of the key's previous non-empty bucket,
+    found from one small row per bucket.  A hot key is thus spread over its
+    buckets instead of one task.
+    """
+    b = "_pbucket"
+    with_b = df.withColumn(b, bucket)
+    inside = Window.partitionBy(*keys, b).orderBy(*order)
+    local = with_b.select(
+        *with_b.columns,
+        *[F.lag(c).over(inside).alias(f"prev_{c}") for c in carry],
+        F.row_number().over(inside).alias("_prn"),
+    )
+    last = with_b.groupBy(*keys, b).agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_plast"))
+    prior = last.select(*keys, b, F.lag("_plast").over(Window.partitionBy(*keys).orderBy(b)).alias("_pprev"))
+    joined = local.join(prior, [*keys, b], "left")
+    out = joined
+    for c in carry:
+        out = out.withColumn(f"prev_{c}", F.when(F.col("_prn") == 1, F.col(f"_pprev.{c}")).otherwise(F.col(f"prev_{c}")))
+    return out.drop(b, "_prn", "_pprev")

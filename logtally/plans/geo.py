@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecols import DEFAULT_ZONE, local_date
 from ..operators.iprange import enrich, register_ip2location
+from ..operators.prefix import with_previous
 from ..sources.logbus import LOGIN_LOG, read_records, read_table
 from .decoded import decoded
 from .players import payments
@@ -56,13 +57,14 @@ def country_hops(records: DataFrame, ranges: DataFrame, within: int = 3600) -> D
     lg = decoded(records, LOGIN_LOG, "logs.role_id:bigint", "logs.ip", "logs.mtime:int").filter(
         F.col("role_id").isNotNull() & F.col("mtime").isNotNull()
     )
-    located = enrich(lg, "ip", ranges, keep_parts=True)
-    w = Window.partitionBy("role_id").orderBy(*ORDER)
-    pairs = located.select(
+    located = enrich(lg, "ip", ranges, keep_parts=True).select("role_id", "country", *ORDER)
+    hour = F.floor(F.col("mtime") / 3600)
+    prev = with_previous(located, ["role_id"], ORDER, hour, ["country", "mtime"])
+    pairs = prev.select(
         "role_id",
-        F.lag("country").over(w).alias("from_country"),
+        F.col("prev_country").alias("from_country"),
         F.col("country").alias("to_country"),
-        F.lag("mtime").over(w).alias("from_mtime"),
+        F.col("prev_mtime").alias("from_mtime"),
         F.col("mtime").alias("to_mtime"),
     )
     return pairs.filter(

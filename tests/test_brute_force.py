@@ -96,3 +96,22 @@ def test_fingerprint_laws():
     assert fingerprint_text("café") == fingerprint_text("café")
     assert fingerprint_text("a\t\tb") == "a b"
     assert dt is not None
+
+
+def test_previous_row_across_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from logtally.operators.prefix import with_previous
+
+    rows = [(1, t, f"c{t}") for t in (5, 3000, 3700, 3800, 20000, 20000)] + [(2, 10, "x"), (2, 90000, "y")]
+    df = spark.createDataFrame([(k, t, c, i) for i, (k, t, c) in enumerate(rows)], "k int, t int, c string, i int")
+    got = sorted(
+        (r.k, r.t, r.i, r.prev_c)
+        for r in with_previous(df, ["k"], ["t", "i"], F.floor(F.col("t") / 3600), ["c"]).collect()
+    )
+    expect = []
+    for k in (1, 2):
+        seq = sorted([(t, i, c) for i, (kk, t, c) in enumerate(rows) if kk == k])
+        for j, (t, i, c) in enumerate(seq):
+            expect.append((k, t, i, seq[j - 1][2] if j else None))
+    assert got == sorted(expect)
