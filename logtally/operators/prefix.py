@@ -70,3 +70,30 @@ def with_previous(
     for c in carry:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_prn") == 1, F.col(f"_pprev.{c}")).otherwise(F.col(f"prev_{c}")))
     return out.drop(b, "_prn", "_pprev")
+
+
+def carry_forward(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bucket: F.Column,
+    value: str,
+    out_col: str,
+) -> DataFrame:
+    """Add ``out_col`` = the last non-NULL ``value`` of the key at or before each row in ``order``.
+
+    Same bucketing as ``with_previous``: inside a (key, bucket) a window carries
+    the value forward; rows before the bucket's first value take the last value
+    of earlier buckets, from one row per bucket.
+    """
+    b = "_cbucket"
+    with_b = df.withColumn(b, bucket)
+    inside = Window.partitionBy(*keys, b).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = with_b.withColumn(out_col, F.last(value, ignorenulls=True).over(inside))
+    per_bucket = with_b.groupBy(*keys, b).agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_clast")
+    )
+    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*keys, b, F.last("_clast", ignorenulls=True).over(earlier).alias("_cprior"))
+    joined = local.join(prior, [*keys, b], "left")
+    return joined.withColumn(out_col, F.coalesce(F.col(out_col), F.col("_cprior"))).drop(b, "_cprior")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timecols import DEFAULT_ZONE, local_date, local_epoch
 from ..operators.graph import connected_components
+from ..operators.prefix import carry_forward, with_previous
 from ..sources.logbus import BAN_LOG, LOGIN_LOG, PAY_LOG, read_records, read_table
 from .decoded import decoded
 
@@ -203,20 +204,25 @@ def login_sessions(spark: SparkSession, base: str) -> DataFrame:
 def fail_streak_bans(records: DataFrame, streak: int = 3, within: int = 3600) -> DataFrame:
     """Bans whose role's last ``streak`` logins at or before the ban all failed, the latest within ``within`` s.
 
-    Logins and bans are merged into one time line per role; for every login the
-    window marks whether it closes a run of ``streak`` failures, and each ban
-    takes the state of the newest login at or before it.
+    Each login learns whether it closes a run of ``streak`` failures from
+    bucketed previous-row lags; logins and bans then form one time line per
+    role, and each ban takes the state of the newest login at or before it by a
+    bucketed carry-forward.  Both steps split a role's history into hours, so a
+    very active role is not one task.
     """
     lg = logins(records, LOGIN_DEVICE).filter(F.col("role_id").isNotNull() & F.col("mtime").isNotNull())
     bn = decoded(records, BAN_LOG, "logs.role_id:bigint", "logs.ban_key", "logs.mtime:int").filter(
         F.col("ban_key").isNotNull() & F.col("role_id").isNotNull() & F.col("mtime").isNotNull()
     )
-    by_login = Window.partitionBy("role_id").orderBy(*ORDER)
-    fails = F.col("result") == "fail"
-    run = F.coalesce(fails, F.lit(False))
+    hour = F.floor(F.col("mtime") / 3600)
+    steps = lg.select("role_id", *ORDER, F.coalesce(F.col("result") == "fail", F.lit(False)).alias("f0"))
     for k in range(1, streak):
-        run = run & F.coalesce(F.lag(fails, k).over(by_login), F.lit(False))
-    login_rows = lg.select(
+        # f{k} = the failure flag k logins back: the previous row's f{k-1}.
+        steps = with_previous(steps, ["role_id"], ORDER, hour, [f"f{k - 1}"]).withColumnRenamed(f"prev_f{k - 1}", f"f{k}")
+    run = F.lit(True)
+    for k in range(streak):
+        run = run & F.coalesce(F.col(f"f{k}"), F.lit(False))
+    login_rows = steps.select(
         "role_id", "mtime", F.lit(0).alias("_kind"), *ORDER[1:],
         F.lit(None).cast("string").alias("ban_key"),
         F.struct(F.col("mtime").alias("m"), run.alias("run")).alias("_state"),
@@ -226,8 +232,8 @@ def fail_streak_bans(records: DataFrame, streak: int = 3, within: int = 3600) ->
         F.lit(None).cast("struct<m:int,run:boolean>").alias("_state"),
     )
     line = login_rows.unionByName(ban_rows)
-    upto = Window.partitionBy("role_id").orderBy("mtime", "_kind", *ORDER[1:]).rowsBetween(Window.unboundedPreceding, 0)
-    with_last = line.withColumn("_last", F.last("_state", ignorenulls=True).over(upto))
+    order = ["mtime", "_kind", *ORDER[1:]]
+    with_last = carry_forward(line, ["role_id"], order, hour, "_state", "_last")
     hit = with_last.filter(
         (F.col("_kind") == 1) & F.col("_last.run") & (F.col("_last.m") >= F.col("mtime") - within)
     )

@@ -115,3 +115,21 @@ def test_previous_row_across_buckets(spark):
         for j, (t, i, c) in enumerate(seq):
             expect.append((k, t, i, seq[j - 1][2] if j else None))
     assert got == sorted(expect)
+
+
+def test_fail_streak_bans_across_hours(spark):
+    from logtally.plans.players import fail_streak_bans
+
+    # Made-up login results and bans of two roles, spread over several hours.
+    logs = [(1, 100, "fail"), (1, 3700, "fail"), (1, 3800, "fail"), (1, 7300, "ok"), (1, 7400, "fail"),
+            (1, 7500, "fail"), (1, 11000, "fail"), (2, 50, "fail"), (2, 60, "fail")]
+    bans = [(1, 3800), (1, 4000), (1, 7350), (1, 11500), (1, 16000), (2, 70), (2, 10)]
+    recs = records_df(spark, [login(r, m, res) for r, m, res in logs] + [ban(r, m) for r, m in bans])
+    got = sorted((r.role_id, r.ban_mtime, r.last_fail_mtime) for r in fail_streak_bans(recs).collect())
+    expect = []
+    for role, t in bans:
+        prior = sorted([(m, i, res) for i, (r, m, res) in enumerate(logs) if r == role and m <= t])
+        last3 = prior[-3:]
+        if len(last3) == 3 and all(x[2] == "fail" for x in last3) and last3[-1][0] >= t - 3600:
+            expect.append((role, t, last3[-1][0]))
+    assert got == sorted(expect)
