@@ -65,3 +65,24 @@ def login_session_stream(spark: SparkSession, base: str) -> DataFrame:
     q = run_to_files(closed_sessions(stream), f"{folder}/out", f"{folder}/checkpoint")
     q.awaitTermination()
     return spark.read.parquet(f"{folder}/out")
+
+
+KEY5 = ["related_app_id", "child_app", "summary", "level", "ip"]
+
+
+def idle_reset_periods(decoded_errors: DataFrame, ttl: int = 3600, delay_seconds: int = 0) -> DataFrame:
+    """Streaming error counts per group whose state is dropped after ``ttl`` idle seconds.
+
+    A period ends when the next record is more than ``ttl`` seconds later, which
+    is a session window with gap ``ttl + 1`` on whole seconds; once the
+    watermark passes a period's end its state is dropped and the row emitted.
+    """
+    timed = decoded_errors.filter(F.col("mtime").isNotNull()).withColumn("etime", F.timestamp_seconds("mtime"))
+    timed = timed.withWatermark("etime", f"{delay_seconds} seconds")
+    periods = timed.groupBy(*KEY5, F.session_window("etime", f"{ttl + 1} seconds").alias("s")).agg(
+        F.min("mtime").alias("first_mtime"),
+        F.max("mtime").alias("last_mtime"),
+        F.count(F.lit(1)).alias("records"),
+        F.count("detail").alias("cnt"),
+    )
+    return periods.drop("s")

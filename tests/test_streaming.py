@@ -76,3 +76,19 @@ def test_keyed_table_versions(spark, scratch):
     assert {(r.k, r.v) for r in t.read().collect()} == {(1, 4), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)}
     assert len(t.versions()) == 2
     assert F is not None
+
+
+def test_idle_reset_stream_emits_closed_periods(spark, scratch, data_dir):
+    from logtally.plans.decoded import decode_errors
+    from logtally.plans.errors import idle_reset_counts
+    from logtally.streaming.records import idle_reset_periods, run_to_files
+
+    base = os.path.join(data_dir, "sf0.001")
+    records = spark.read.parquet(f"{base}/log_messages.parquet")
+    records.write.parquet(f"{scratch}/landing")
+    stream = decode_errors(read_record_stream(spark, f"{scratch}/landing"))
+    q = run_to_files(idle_reset_periods(stream), f"{scratch}/out", f"{scratch}/ck")
+    q.awaitTermination()
+    streamed = {tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    batch = {tuple(r) for r in idle_reset_counts(decode_errors(records)).collect()}
+    assert streamed and streamed <= batch
