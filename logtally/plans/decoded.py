@@ -237,3 +237,25 @@ def field_inventory(records: DataFrame) -> DataFrame:
 
 def log_field_inventory(spark: SparkSession, base: str) -> DataFrame:
     return field_inventory(read_records(spark, base))
+
+
+# Reference SQL (DuckDB) restating ``log_decode``, used by the tests.
+from .sqlref import decoded_cte as _cte, local_date_sql as _ld
+
+LOG_DECODE_SQL = "WITH " + _cte(
+    "svc_error",
+    [
+        ("$.headers.app_id", "app_id", "int"),
+        ("$.logs.related_app_id", "related_app_id", "int"),
+        ("$.logs.child_app", "child_app", "string"),
+        ("$.logs.summary", "summary", "string"),
+        ("$.logs.level", "level", "int"),
+        ("$.logs.ip", "ip", "string"),
+        ("$.logs.detail", "detail", "string"),
+        ("$.logs.mtime", "mtime", "int"),
+    ],
+) + f"""
+SELECT topic, kafka_partition, kafka_offset, ingest_ts, app_id, related_app_id, child_app, summary, level, ip, detail,
+       mtime, make_timestamp(CAST(mtime AS BIGINT) * 1000000) AS etime, {_ld('mtime')} AS mdate
+FROM dec
+"""

@@ -1,6 +1,6 @@
 """Reference SQL statements by query name (DuckDB dialect, tables as views under their names)."""
 
-from . import alarms, bus, errors
+from . import alarms, bus, decoded, errors
 
 ORACLES: dict[str, str] = {
     "ban_alarm": alarms.BAN_ALARM_SQL,
@@ -15,4 +15,5 @@ ORACLES: dict[str, str] = {
     "top_error_summaries": errors.TOP_SUMMARIES_SQL,
     "error_minute_to_hour": errors.MINUTE_TO_HOUR_SQL,
     "error_sliding_5m": errors.SLIDING_5M_SQL,
+    "log_decode": decoded.LOG_DECODE_SQL,
 }

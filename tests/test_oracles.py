@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from logtally.plans import alarms, bus, errors
+from logtally.plans import alarms, bus, decoded, errors
 from logtally.plans.oracles import ORACLES
 
 QUERIES = {
@@ -24,6 +24,7 @@ QUERIES = {
     "top_error_summaries": errors.top_error_summaries,
     "error_minute_to_hour": errors.error_minute_to_hour,
     "error_sliding_5m": errors.error_sliding_5m,
+    "log_decode": decoded.log_decode,
 }
 
 
