@@ -86,10 +86,10 @@ def score_minutes(model: PipelineModel, features: DataFrame, cut: int) -> DataFr
 
 def classifier_quality(scored: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Area under ROC of the score and accuracy of the prediction on scored minutes that have a label."""
-    judged = scored.join(labels, [*KEY5, "mtime"]).withColumn("label", F.col("label").cast("double"))
-    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(judged)
-    acc = judged.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
-    return {"auc": float(auc), "accuracy": float(acc or 0.0), "labeled": judged.count()}
+    labeled_rows = scored.join(labels, [*KEY5, "mtime"]).withColumn("label", F.col("label").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(labeled_rows)
+    acc = labeled_rows.agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
+    return {"auc": float(auc), "accuracy": float(acc or 0.0), "labeled": labeled_rows.count()}
 
 
 def incident_classifier(spark: SparkSession, base: str, zone: str = DEFAULT_ZONE) -> DataFrame:
