@@ -23,7 +23,8 @@ from logtally.llm.words import WordRows, chunks, sums
 CONTEXT = 4
 #: A node is a number: its length above this bit, its bytes below.
 TAG = 8 * (CONTEXT + 1)
-MAX_NODES = 500_000
+MAX_NODES = 200_000
+COUNTED_WORDS = 300_000
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
 
@@ -70,7 +71,7 @@ def count_contexts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words[lang].update(chunks(text))
-            if sum(map(len, words.values())) > 1_000_000:
+            if sum(map(len, words.values())) > COUNTED_WORDS:
                 yield from counted()
         yield from counted()
 
@@ -81,13 +82,11 @@ def count_contexts(docs: DataFrame) -> DataFrame:
 class ContextModel:
     """Frozen context trees of all languages: bits of each known gram and of each escape, by language."""
 
-    def __init__(self, rows: Iterable[tuple[str, int, int]]):
-        rows = [*rows]
-        self.languages = sorted({lang for lang, _, _ in rows})
-        number = {lang: i for i, lang in enumerate(self.languages)}
-        self.grams, place = np.unique(np.array([g for _, g, _ in rows], dtype=np.int64), return_inverse=True)
+    def __init__(self, langs: np.ndarray, grams: np.ndarray, times: np.ndarray):
+        self.languages = sorted(set(langs))
+        self.grams, place = np.unique(grams, return_inverse=True)
         counts = np.zeros((len(self.grams), len(self.languages)))
-        counts[place, [number[lang] for lang, _, _ in rows]] = [n for _, _, n in rows]
+        counts[place, np.searchsorted(self.languages, langs) if len(langs) else []] = times
         self.bits, self.escapes = np.zeros((2, *counts.shape))
         self.root = np.zeros(len(self.languages))
         for length in range(1, CONTEXT + 2):
@@ -144,7 +143,8 @@ def learn_languages(docs: DataFrame, max_nodes: int = MAX_NODES) -> ContextModel
     """Context trees from all rows of ``docs`` with a language and a text; the ``max_nodes`` most frequent nodes stay."""
     counts = count_contexts(docs.filter("lang IS NOT NULL AND text IS NOT NULL"))
     kept = counts.orderBy(F.desc("n"), "gram", "lang").limit(max_nodes)
-    return ContextModel((r["lang"], r["gram"], r["n"]) for r in kept.collect())
+    table = kept.toPandas()
+    return ContextModel(table["lang"].to_numpy(), table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.float64))
 
 
 def predict_language(docs: DataFrame, model: ContextModel) -> DataFrame:

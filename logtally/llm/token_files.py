@@ -24,10 +24,12 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -70,47 +72,50 @@ class WordTokenizer:
         bytes_only = [p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "ByteLevel"][0]
         self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": bytes_only}))
         self.plain.encode_special_tokens = True
-        self.known: dict[str, tuple[int, ...]] = {}
+        self._forget()
+        self.table = WordRows(self._divide)
+
+    def _forget(self) -> None:
         self.ids = np.empty(0, np.uint32)
-        self.table = WordRows(self._describe)
+        self.tokens = WordRows(self._tokenize, limit=sys.maxsize)
 
-    def _learn(self, words: set[str]) -> None:
-        plain, rest = {}, []
-        for word in words:
-            low = unicodedata.normalize("NFC", word).lower()
-            if low.isalpha() and word.isalpha() and "Σ" not in word:
-                plain[word] = low
-            else:
-                rest.append(word)
-        for tokenizer, names, texts in ((self.plain, [*plain], [*plain.values()]), (self.full, rest, rest)):
-            for name, got in zip(names, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-                self.known[name] = tuple(got.ids)
-
-    def _describe(self, words: list[str]) -> np.ndarray:
+    def _tokenize(self, words: list[str]) -> np.ndarray:
         """Start and length of each word's ids in ``self.ids``."""
+        joined = "\n".join(words)
+        low = unicodedata.normalize("NFC", joined).lower().split("\n")
+        # Lower-casing a final sigma depends on its place in the word, which the library ignores.
+        plain = np.fromiter(map(str.isalpha, low), bool, len(low)) & ("\N{GREEK CAPITAL LETTER SIGMA}" not in joined)
+        ids: list[list[int]] = [[]] * len(words)
+        for tokenizer, texts, at in (
+            (self.plain, low, np.flatnonzero(plain).tolist()),
+            (self.full, words, np.flatnonzero(~plain).tolist()),
+        ):
+            for i, got in zip(at, tokenizer.encode_batch_fast([texts[i] for i in at], add_special_tokens=False), strict=True):
+                ids[i] = got.ids
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        starts = len(self.ids) + np.cumsum(lengths) - lengths
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
+        return np.stack([starts, lengths], axis=1)
+
+    def _divide(self, words: list[str]) -> np.ndarray:
+        """Token rows of a word and of the closing signs after it."""
         if self.table.filled == 0:
-            self.ids, self.known = np.empty(0, np.uint32), {}
+            self._forget()
         pairs = []
         for word in words:
             stem = word.rstrip(CLOSING)
             # A letter or digit ends its token, so closing signs after it are tokens of their own.
-            pairs.append((stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, ""))
-        self._learn({x for pair in pairs for x in pair} - self.known.keys())
-        found = [self.known[a] + self.known[b] for a, b in pairs]
-        lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum()))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, flat])
-        return np.stack([starts, lengths], axis=1)
+            pairs.append((stem, word[len(stem) :]) if stem[-1:].isalnum() else (word, ""))
+        return self.tokens.lookup(pairs)[0].reshape(-1, 2)
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         codes, counts = self.table.lookup(map(chunks, texts))
         if not len(codes):
             return [np.empty(0, np.uint32) for _ in counts]
-        starts, lengths = self.table.rows[codes].T
+        starts, lengths = self.tokens.rows[self.table.rows[codes].ravel()].T
         ends = np.cumsum(lengths)
         ids = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
-        cuts = np.concatenate([[0], ends])[np.cumsum(counts)]
+        cuts = np.concatenate([[0], ends])[2 * np.cumsum(counts)]
         return np.split(ids, cuts[:-1])
 
 

@@ -40,7 +40,7 @@ FOLDS, HELD_OUT = 5, 0
 BEGINNINGS = (5, 6, 7)
 PRIOR_DOCS = 10.0
 STRONGEST = (1, 4, 16)
-MAX_FEATURES = 200_000
+MAX_FEATURES = 50_000
 CALIBRATION_ROWS = 50_000
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -125,6 +125,11 @@ def _count_features(rows: DataFrame, among: frozenset[str] | None = None) -> Dat
     return rows.select("words").mapInArrow(count, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
 
+def _as_dict(counts: DataFrame) -> dict[str, int]:
+    table = counts.toPandas()
+    return dict(zip(table["feature"].tolist(), table["n"].tolist(), strict=True))
+
+
 def _strengths(weights: Iterable[float]) -> list[float]:
     ordered = sorted(weights, reverse=True)
     return [sum(ordered[:n]) for n in STRONGEST]
@@ -156,11 +161,6 @@ class ToxicityModel:
                 best = max(best, log(odds) - log(self.base / (1 - self.base)))
         return best
 
-    def calibrate(self, rows: list) -> None:
-        """Fit the document model on rows ``words, toxic``, each weighed without its own label."""
-        x = [_strengths(self.weight(w, r["toxic"], 1 - r["toxic"]) for w in r["words"]) for r in rows]
-        self.beta = _fit(np.array(x), np.array([r["toxic"] for r in rows], dtype=float))
-
     def scorer(self) -> Callable[[str | None], float]:
         words, known = _word_reader(self.costs), {}
 
@@ -180,6 +180,20 @@ class ToxicityModel:
         return score
 
 
+def _calibrate(model: ToxicityModel, rows: DataFrame, most: int) -> np.ndarray:
+    """Fit the document model on at most ``most`` rows ``toxic, words``, each weighed without its own label."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = zip(batch["toxic"].to_pylist(), batch["words"].to_pylist(), strict=True)
+            x = [_strengths(shared.value.weight(w, toxic, 1 - toxic) for w in words) for toxic, words in pairs]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(x, pa.list_(pa.float64()))], ["toxic", "x"])
+
+    seen = rows.mapInArrow(weigh, "toxic int, x array<double>").limit(most).toPandas()
+    return _fit(np.array(seen["x"].tolist()), seen["toxic"].to_numpy(dtype=float))
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``), leaving out the held-out fold.
 
@@ -203,13 +217,13 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     if len(size) < 2:
         return ToxicityModel(costs, {}, 0.5)
     frequent = _count_features(rows.filter("toxic = 1")).filter("n > 1").orderBy(F.desc("n"), "feature").limit(MAX_FEATURES)
-    toxic = {r["feature"]: r["n"] for r in frequent.collect()}
-    other = {r["feature"]: r["n"] for r in _count_features(rows.filter("toxic = 0"), frozenset(toxic)).collect()}
+    toxic = _as_dict(frequent)
+    other = _as_dict(_count_features(rows.filter("toxic = 0"), frozenset(toxic)))
     model = ToxicityModel(costs, {f: (n, other.get(f, 0)) for f, n in toxic.items()}, size[1] / sum(size.values()))
     # Features that are no commoner in toxic documents never carry weight.
     model.counts = {f: c for f, c in model.counts.items() if c[0] * size[0] > c[1] * size[1]}
     share = min(1.0, 0.9 * CALIBRATION_ROWS / sum(size.values()))
-    model.calibrate((rows if share == 1 else rows.sample(share, seed=1)).limit(CALIBRATION_ROWS).collect())
+    model.beta = _calibrate(model, rows if share == 1 else rows.sample(share, seed=1), CALIBRATION_ROWS)
     return model
 
 

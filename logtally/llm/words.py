@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 
-WORD_LIMIT = 1_000_000
+WORD_LIMIT = 500_000
+AT_ONCE = 50_000
 
 
 class _Numbers(dict):
@@ -22,6 +24,12 @@ class _Numbers(dict):
         return number
 
 
+def _counted(texts: Iterable[Sequence[str]], counts: list[int]) -> Iterator[Sequence[str]]:
+    for words in texts:
+        counts.append(len(words))
+        yield words
+
+
 class WordRows:
     """Numeric rows of words: ``describe`` makes the rows of new words, known words are looked up.
 
@@ -32,18 +40,17 @@ class WordRows:
         self.describe, self.limit = describe, limit
         self.numbers, self.rows, self.filled = _Numbers(), None, 0
 
-    def lookup(self, texts: Iterable[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(self, texts: Iterable[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Row numbers of all words of ``texts``, one after the other, and the number of words of each text."""
         if len(self.numbers) > self.limit:
             self.numbers, self.rows, self.filled = _Numbers(), None, 0
-        found, counts, number = [], [], self.numbers.__getitem__
-        for words in texts:
-            found.append(np.fromiter(map(number, words), dtype=np.int32, count=len(words)))
-            counts.append(len(words))
+        counts: list[int] = []
+        numbers = map(self.numbers.__getitem__, chain.from_iterable(_counted(texts, counts)))
+        codes = np.fromiter(numbers, dtype=np.int32)
         if self.numbers.fresh:
-            self._add(self.describe(self.numbers.fresh))
-            self.numbers.fresh = []
-        codes = np.concatenate(found) if found else np.empty(0, np.int32)
+            fresh, self.numbers.fresh = self.numbers.fresh, []
+            for start in range(0, len(fresh), AT_ONCE):
+                self._add(self.describe(fresh[start : start + AT_ONCE]))
         return codes, np.array(counts, dtype=np.int64)
 
     def _add(self, new: np.ndarray) -> None:
