@@ -161,9 +161,9 @@ def predict_language(docs: DataFrame, model: ContextModel) -> DataFrame:
         table = WordRows(model.word_bits)
         for batch in batches:
             texts = batch["text"].to_pylist()
-            codes, counts = table.lookup(map(chunks, texts))
+            codes, counts = table.lookup(map(chunks, texts) if model.languages else [])
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            if model.languages and len(codes):
+            if len(codes):
                 bits = sums(table.rows[codes], counts)
                 best = bits.argmin(axis=1)
                 odds = np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)).sum(axis=1)

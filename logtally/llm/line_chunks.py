@@ -1,8 +1,9 @@
 """Removal of passages of several lines that repeat across a corpus.
 
 Every text is divided into chunks of lines.  A chunk ends where a rolling hash over the
-last two line hashes hits a fixed pattern, so the boundaries depend on nearby lines only
-and a passage is divided alike wherever it stands.  Chunks of several lines that occur
+last two line hashes has a local minimum, so the boundaries depend on nearby lines only,
+a passage is divided alike wherever it stands, and chunks have two lines at least and
+three on average.  Chunks of several lines that occur
 more than once are found by hash, compared byte by byte, and removed except for their
 first occurrence.
 """
@@ -14,24 +15,29 @@ from pyspark.sql import functions as F
 
 from logtally.llm.tables import read_table
 
-BOUNDARY_EVERY = 3
 MIN_LINES = 2
+LEAST = "-9223372036854775808L"
 
 
-def line_chunks(docs: DataFrame, boundary_every: int = BOUNDARY_EVERY) -> DataFrame:
+def line_chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, chunks``: the chunks of each text in order; joined by line feeds they give the text again.
 
-    On average every ``boundary_every``-th line ends a chunk.  A NULL text has NULL chunks.
+    Only the last chunk of a text may be a single line.  A NULL text has NULL chunks.
     """
     # A generator between the steps keeps the optimizer from repeating a step for each element of the next.
     lines = docs.select("doc_id", F.inline_outer(F.array(F.struct(F.split("text", "\n", -1).alias("lines")))))
     hashed = lines.select(
         "doc_id", F.inline_outer(F.array(F.struct("lines", F.expr("transform(lines, x -> xxhash64(x))").alias("h"))))
     )
+    rolled = "zip_with(h, concat(array(0L), slice(h, 1, size(h) - 1)), (now, last) -> now ^ shiftleft(last, 1))"
+    hashed = hashed.select("doc_id", F.inline_outer(F.array(F.struct("lines", F.expr(rolled).alias("r")))))
+    # Each value meets its neighbours; beyond either end of the text there is no smaller one.
     ends = f"""
-        filter(zip_with(sequence(1, size(h)), zip_with(h, concat(array(0L), slice(h, 1, size(h) - 1)),
-            (now, last) -> pmod(now ^ shiftleft(last, 1), {boundary_every}) = 0),
-            (i, hit) -> IF(hit OR i = size(h), i, NULL)), i -> i IS NOT NULL)
+        filter(transform(zip_with(
+                zip_with(r, concat(array({LEAST}), slice(r, 1, size(r) - 1)), (now, last) -> now < last),
+                zip_with(r, concat(slice(r, 2, size(r)), array({LEAST})), (now, next) -> now <= next),
+                (left, right) -> left AND right),
+            (hit, i) -> IF(hit OR i = size(r) - 1, i + 1, NULL)), i -> i IS NOT NULL)
     """
     cut = hashed.select("doc_id", F.inline_outer(F.array(F.struct("lines", F.expr(ends).alias("ends")))))
     chunks = """

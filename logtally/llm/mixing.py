@@ -128,8 +128,9 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     share = times.join(owned, times["doc_id"].eqNullSafe(owned["doc_id"])).select(
         times["doc_id"].alias("_id"), F.expr("CAST(round(times / rows) AS INT)").alias("_times")
     )
-    joined = docs.join(share, docs["doc_id"].eqNullSafe(share["_id"])).filter("_times > 0")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(share, F.col("row.doc_id").eqNullSafe(F.col("_id"))).filter("_times > 0")
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "_times"))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,11 +119,12 @@ def branch_importance(parsed: DataFrame) -> DataFrame:
     """``host, branch, role, importance`` of each node with text.
 
     Its content entropy is 1 if every block differs and 0 if all are equal; a single
-    block counts as different.  Blocks are counted by content first, so a site that holds
+    block counts as different, and copies of a page count once.  Blocks are counted by content first, so a site that holds
     a third of all pages is spread like any other.
     """
-    blocks = parsed.select("host", F.explode("blocks").alias("b"))
-    contents = blocks.groupBy("host", "b.branch", "b.role", F.xxhash64("b.text").alias("content")).agg(F.count("*").alias("n"))
+    blocks = parsed.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
+    once = blocks.select("host", "page", "b.branch", "b.role", F.xxhash64("b.text").alias("content")).distinct()
+    contents = once.groupBy("host", "branch", "role", "content").agg(F.count("*").alias("n"))
     nodes = contents.groupBy("host", "branch", "role").agg(F.sum("n").alias("m"), F.sum(F.expr("n * ln(n)")).alias("s"))
     entropy = F.when(F.col("m") > 1, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0)
     return nodes.select("host", "branch", "role", (ROLE_SHARE * F.col("role") + (1 - ROLE_SHARE) * entropy).alias("importance"))

@@ -199,8 +199,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     The letter model counts all texts.  Feature counts cover all labelled learning rows;
     the model keeps the ``MAX_FEATURES`` most frequent features of toxic documents, and
-    ``CALIBRATION_ROWS`` rows at most fit its last few weights.  Without labelled rows of
-    both kinds every text scores the same.
+    ``CALIBRATION_ROWS`` rows at most fit its last few weights.  If all labelled rows are
+    alike every text scores like them, without any labelled row as not toxic.
     """
     costs = letter_model(docs)
     known = labels.filter(learning_fold(F.col("doc_id"), FOLDS, HELD_OUT) & F.col("toxic").isin(0, 1))
@@ -215,7 +215,9 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = saved(labelled.select("toxic", "text").mapInArrow(read, "toxic int, words array<string>"))
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(size) < 2:
-        return ToxicityModel(costs, {}, 0.5)
+        model = ToxicityModel(costs, {}, 0.5)
+        model.beta[0] = 10.0 if 1 in size else -10.0
+        return model
     frequent = _count_features(rows.filter("toxic = 1")).filter("n > 1").orderBy(F.desc("n"), "feature").limit(MAX_FEATURES)
     toxic = _as_dict(frequent)
     other = _as_dict(_count_features(rows.filter("toxic = 0"), frozenset(toxic)))
