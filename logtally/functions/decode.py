@@ -7,8 +7,9 @@ is ignored, which keeps the parse narrow.
 Decoding rules:
 
 * A NULL, empty or blank value is skipped (never an error).
-* The value must be a JSON object whose ``headers`` and ``logs`` are objects
-  or absent; anything else makes the record undecodable.
+* The value must be one JSON object, with nothing but white space around it,
+  whose ``headers`` and ``logs`` are objects or absent; anything else makes the
+  record undecodable.
 * Field names match exactly.  An absent field or JSON null gives NULL.
 * An INT / BIGINT field takes a JSON integer in range or a string holding
   one (optional sign, digits, surrounding white space); any other value makes
@@ -95,12 +96,17 @@ def envelope_schema(declared: tuple[Field, ...]) -> StructType:
     )
 
 
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def one_value(text: Column) -> Column:
+    """The text, or one that is no JSON where more follows the first JSON value (the parser ignores what follows)."""
+    values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(text.isNull() | F.coalesce(values.isin(0, 1), F.lit(False)), text).otherwise(F.lit("!"))
+
+
 def parse_envelope(value: Column, declared: tuple[Field, ...]) -> Column:
-    return F.from_json(
-        value,
-        envelope_schema(declared),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+    return F.from_json(one_value(value), envelope_schema(declared), JSON_OPTIONS)
 
 
 def int_from_text(raw: Column, typ: str = "int") -> Column:

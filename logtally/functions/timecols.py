@@ -15,6 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "+08:00"
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 _OFFSET = re.compile(r"^(?:UTC|GMT)?([+-])(\d{1,2}):?(\d{2})$")
 _NAMED_FIXED = {"Asia/Shanghai": 8 * 3600, "UTC": 0, "Etc/UTC": 0, "GMT": 0}
@@ -37,11 +38,12 @@ def window_start(epoch: Column | str, size_seconds: int, zone: str = "UTC") -> C
     """Start (epoch seconds, INT) of the tumbling window of ``size_seconds`` holding ``epoch``.
 
     Windows are aligned to local midnight of ``zone``; for sizes that divide an
-    hour this is the same as aligning to the UTC epoch.
+    hour this is the same as aligning to the UTC epoch.  The window that holds the
+    smallest INT starts there.
     """
     t = (F.col(epoch) if isinstance(epoch, str) else epoch).cast("bigint")
     off = zone_offset_seconds(zone)
-    return (t - F.pmod(t + F.lit(off), F.lit(size_seconds))).cast("int")
+    return F.greatest(t - F.pmod(t + F.lit(off), F.lit(size_seconds)), F.lit(INT_MIN)).cast("int")
 
 
 def local_date(epoch: Column | str, zone: str = DEFAULT_ZONE) -> Column:

@@ -23,10 +23,12 @@ from pyspark.sql import types as T
 from ..functions.decode import (
     CORRUPT,
     ENVELOPE,
+    JSON_OPTIONS,
     bad_leaf,
     decode_records,
     fields,
     is_json,
+    one_value,
     parse_envelope,
 )
 from ..functions.timecols import DEFAULT_ZONE, event_time, local_date
@@ -135,22 +137,21 @@ STRICT_FIELDS = {
 
 def missing_field_counts(records: DataFrame) -> DataFrame:
     """Per topic and declared field: records examined and records lacking the field by name."""
-    raw = F.from_json(
-        F.col("value"),
-        "headers string, logs string, _corrupt_record string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
+    objects = "headers map<string,string>, logs map<string,string>, _corrupt_record string"
+    raw = F.from_json(one_value(F.col("value")), objects, JSON_OPTIONS)
     parts = records.select(
         "topic",
         log_name_of("topic").alias("log_name"),
         F.inline(F.array(F.struct(raw.alias("p")))),
     )
-    keyed = parts.select(
+    # Records that are not examined have no names but keep their topic in the result.
+    whole = F.col(f"p.{CORRUPT}").isNull() & F.col("p.headers").isNotNull() & F.col("p.logs").isNotNull()
+    keyed = parts.filter(F.col("log_name").isin(*STRICT_FIELDS)).select(
         "topic",
         "log_name",
-        F.when(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull(), F.json_object_keys("p.headers")).alias("hk"),
-        F.when(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull(), F.json_object_keys("p.logs")).alias("lk"),
-    ).filter(F.col("log_name").isin(*STRICT_FIELDS) & F.col("hk").isNotNull() & F.col("lk").isNotNull())
+        F.when(whole, F.map_keys("p.headers")).alias("hk"),
+        F.when(whole, F.map_keys("p.logs")).alias("lk"),
+    )
     per_name = []
     for log_name, declared in STRICT_FIELDS.items():
         checks = F.array(
@@ -165,7 +166,7 @@ def missing_field_counts(records: DataFrame) -> DataFrame:
         per_name.append(F.when(F.col("log_name") == log_name, checks))
     exploded = keyed.select("topic", F.inline(F.coalesce(*per_name)))
     return exploded.groupBy("topic", "field").agg(
-        F.count(F.lit(1)).alias("examined"),
+        F.count("missing").alias("examined"),
         F.count_if(F.col("missing")).alias("missing"),
     ).select("topic", "field", F.col("examined").cast("bigint"), F.col("missing").cast("bigint"))
 
@@ -198,8 +199,8 @@ def _kind_of(v) -> str:
 
 
 @F.pandas_udf(_KIND)
-def _logs_field_kinds(logs_text: pd.Series) -> pd.Series:
-    """Top-level names of a ``logs`` object and the JSON kind of each value (last duplicate wins)."""
+def _logs_field_kinds(values: pd.Series) -> pd.Series:
+    """Top-level names of each record's ``logs`` object and the JSON kind of each value (last duplicate wins)."""
 
     def one(text):
         if text is None:
@@ -208,23 +209,15 @@ def _logs_field_kinds(logs_text: pd.Series) -> pd.Series:
             obj = json.loads(text)
         except ValueError:
             return None
-        if not isinstance(obj, dict):
-            return None
-        return [{"field": k, "kind": _kind_of(v)} for k, v in obj.items()]
+        logs = obj.get("logs") if isinstance(obj, dict) else None
+        return [{"field": k, "kind": _kind_of(v)} for k, v in logs.items()] if isinstance(logs, dict) else None
 
-    return logs_text.map(one)
+    return values.map(one)
 
 
 def field_inventory(records: DataFrame) -> DataFrame:
     """Per topic and field name inside ``logs``: records having it, by JSON value kind."""
-    raw = F.from_json(
-        F.col("value"), "logs string, _corrupt_record string",
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT},
-    )
-    objs = records.select("topic", F.inline(F.array(F.struct(raw.alias("p"))))).filter(
-        F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.logs").startswith("{")
-    )
-    kinds = objs.select("topic", F.inline(_logs_field_kinds(F.col("p.logs"))))
+    kinds = records.select("topic", F.inline(_logs_field_kinds(F.col("value"))))
     k = F.col("kind")
     return kinds.groupBy("topic", "field").agg(
         F.count(F.lit(1)).alias("records"),

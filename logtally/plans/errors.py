@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.timecols import DEFAULT_ZONE, local_midnight_epoch, window_start
+from ..config import APP_ERROR_ALARM
+from ..functions.timecols import DEFAULT_ZONE, INT_MAX, INT_MIN, local_midnight_epoch, window_start
 from ..sources.logbus import read_records, read_table
-from .alarms import error_minute_rows
+from .alarms import error_minute_rows, job_records
 from .decoded import decode_errors
 
 LOG_PERIOD = ("2026-03-02 00:00", "2026-03-09 00:00")
@@ -249,12 +250,13 @@ def sliding_counts(err: DataFrame, size_minutes: int = 5, slide_seconds: int = 6
     if slide_seconds != 60:
         raise ValueError("the slide must be one minute")
     minutes = timed(err).groupBy("app_id", minute_of().alias("w")).agg(F.count(F.lit(1)).alias("n"))
-    starts = F.sequence(F.col("w") - F.lit((size_minutes - 1) * 60), F.col("w"), F.lit(60))
+    w = F.col("w").cast("bigint")
+    starts = F.sequence(w - (size_minutes - 1) * 60, w, F.lit(60).cast("bigint"))
     spread = minutes.select("app_id", F.explode(starts).alias("window_start"), "n")
     return spread.groupBy("app_id", "window_start").agg(F.sum("n").cast("bigint").alias("records")).select(
         "app_id",
-        F.col("window_start").cast("int"),
-        (F.col("window_start") + size_minutes * 60).cast("int").alias("window_end"),
+        F.greatest("window_start", F.lit(INT_MIN)).cast("int").alias("window_start"),
+        F.least(F.col("window_start") + size_minutes * 60, F.lit(INT_MAX)).cast("int").alias("window_end"),
         "records",
     )
 
@@ -405,7 +407,7 @@ def idle_reset_counts(err: DataFrame, ttl: int = 3600) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.count("detail").alias("c")
     )
     w = Window.partitionBy(*KEY5).orderBy("mtime")
-    gap = F.col("mtime") - F.lag("mtime").over(w)
+    gap = F.col("mtime").cast("bigint") - F.lag("mtime").over(w)
     starts = per_second.withColumn("_new", F.when(gap.isNull() | (gap > ttl), 1).otherwise(0))
     periods = starts.withColumn("_period", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     return periods.groupBy(*KEY5, "_period").agg(
@@ -417,25 +419,24 @@ def idle_reset_counts(err: DataFrame, ttl: int = 3600) -> DataFrame:
 
 
 def error_count_idle_reset(spark: SparkSession, base: str, ttl: int = 3600) -> DataFrame:
-    return idle_reset_counts(errors(spark, base), ttl)
+    return idle_reset_counts(job_records(read_records(spark, base), APP_ERROR_ALARM), ttl)
 
 
 # -- heavy hitters -----------------------------------------------------------------------
 
 
-def heavy_summaries(err: DataFrame, share: float = 0.015) -> DataFrame:
-    """Summaries holding at least ``share`` of an (app, local day)'s records.
+def heavy_summaries(err: DataFrame, share: float = 0.015, tracked: int = 4000) -> DataFrame:
+    """Summaries holding about ``share`` or more of an (app, local day)'s records, by one sketch a day.
 
-    Counting is one hash aggregate with map-side partial counts (memory per task
-    is bounded by the hash map and spills beyond it); the day total comes from a
-    window over the per-summary rows of that day.
+    A sketch tracks ``tracked`` summaries at most, so memory does not grow with their
+    number; a count is off by less than one in ``tracked / 2`` records of the day.
     """
-    counts = timed(err).filter(F.col("summary").isNotNull()).groupBy("app_id", "mdate", "summary").agg(
-        F.count(F.lit(1)).alias("est_records")
+    most = int(1 / share) + 1
+    days = timed(err).filter(F.col("summary").isNotNull()).groupBy("app_id", "mdate").agg(
+        F.count(F.lit(1)).alias("n_day"), F.expr(f"approx_top_k(summary, {most}, {tracked})").alias("_top")
     )
-    day = Window.partitionBy("app_id", "mdate")
-    with_n = counts.withColumn("n_day", F.sum("est_records").over(day).cast("bigint"))
-    return with_n.filter(F.col("est_records") >= F.lit(share) * F.col("n_day")).select(
+    found = days.select("app_id", "mdate", "n_day", F.inline("_top").alias("summary", "est_records"))
+    return found.filter(F.col("est_records") >= F.lit(share) * F.col("n_day")).select(
         "app_id", "mdate", "summary", "n_day", "est_records"
     )
 

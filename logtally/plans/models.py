@@ -15,9 +15,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import checkpoint_root
+from ..config import APP_ERROR_ALARM
 from ..functions.timecols import DEFAULT_ZONE, local_epoch, local_midnight_epoch, window_start
 from ..sources.logbus import read_records, read_table
+from .alarms import job_records
 from .decoded import decode_errors
 
 KEY5 = ["related_app_id", "child_app", "summary", "level", "ip"]
@@ -96,7 +97,7 @@ def incident_classifier(spark: SparkSession, base: str, zone: str = DEFAULT_ZONE
     from .bus import output_folder
 
     cut = local_midnight_epoch(TRAIN_CUT, zone)
-    feats = minute_features(decode_errors(read_records(spark, base)), zone)
+    feats = minute_features(job_records(read_records(spark, base), APP_ERROR_ALARM), zone)
     labels = latest_labels(read_table(spark, base, "alarm_feedback"))
     model = fit_incident_model(feats, labels, cut)
     model.write().overwrite().save(output_folder(spark, "models/incident_classifier", base))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.timecols import DEFAULT_ZONE, local_date, local_epoch
+from ..functions.timecols import DEFAULT_ZONE, INT_MAX, local_date, local_epoch
 from ..operators.graph import connected_components
 from ..operators.prefix import carry_forward, with_previous
 from ..sources.logbus import BAN_LOG, LOGIN_LOG, PAY_LOG, read_records, read_table
@@ -61,7 +61,7 @@ def ban_with_server(spark: SparkSession, base: str) -> DataFrame:
 
 def banned_roles_with_login(records: DataFrame) -> DataFrame:
     b = bans(records).filter(F.col("role_id").isNotNull()).groupBy("role_id").agg(F.count(F.lit(1)).alias("bans"))
-    ok = logins(records).filter(F.col("result") == "ok").select("role_id")
+    ok = logins(records).filter(F.col("result") == "ok").select("role_id").distinct()
     return b.join(ok, "role_id", "left_semi")
 
 
@@ -179,14 +179,14 @@ def gap_sessions(events: DataFrame, key: str, gap: int = 1800) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.collect_set("server_id").alias("srv")
     )
     w = Window.partitionBy(key).orderBy("mtime")
-    delta = F.col("mtime") - F.lag("mtime").over(w)
+    delta = F.col("mtime").cast("bigint") - F.lag("mtime").over(w)
     flagged = per_second.withColumn("_new", F.when(delta.isNull() | (delta >= gap), 1).otherwise(0))
     sess = flagged.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     spread = sess.select(key, "_sid", "mtime", "n", F.posexplode_outer("srv").alias("_pos", "server"))
     first_of_second = F.col("_pos").isNull() | (F.col("_pos") == 0)
     return spread.groupBy(key, "_sid").agg(
         F.min("mtime").alias("session_start"),
-        (F.max("mtime") + gap).cast("int").alias("session_end"),
+        F.least(F.max("mtime").cast("bigint") + gap, F.lit(INT_MAX)).cast("int").alias("session_end"),
         F.sum(F.when(first_of_second, F.col("n")).otherwise(0)).cast("bigint").alias("logins"),
         F.count_distinct("server").alias("servers"),
     ).drop("_sid")
@@ -255,8 +255,8 @@ def device_rings(records: DataFrame, checkpoint_dir: str | None = None) -> DataF
         .distinct()
     )
     comp = connected_components(edges, "role_id", "device_id", checkpoint_dir=checkpoint_dir)
-    sized = comp.withColumn("ring_size", F.count(F.lit(1)).over(Window.partitionBy("ring_id")))
-    return sized.filter(F.col("ring_size") >= 2).select("role_id", "ring_id", F.col("ring_size").cast("bigint"))
+    sizes = comp.groupBy("ring_id").agg(F.count(F.lit(1)).alias("ring_size")).filter("ring_size > 1")
+    return comp.join(sizes, "ring_id").select("role_id", "ring_id", "ring_size")
 
 
 def linked_account_rings(spark: SparkSession, base: str) -> DataFrame:
@@ -315,7 +315,7 @@ def server_payment_stats(records: DataFrame, min_payments: int = 10) -> DataFram
     agg = payments(records).groupBy("app_id", "server_id", "currency").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(18,2)").alias("total"),
-        F.avg("amount").cast("double").alias("avg_amount"),
+        (F.sum("amount").cast("double") / F.count("amount")).alias("avg_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
         F.stddev_samp("amount").cast("double").alias("stddev_amount"),

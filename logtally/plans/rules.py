@@ -5,7 +5,7 @@ A rule names apps and a log name and holds executors; each executor counts one
 Rules are configuration (a handful of rows), so they are parsed with
 ``from_json``, validated, and the accepted executors are collected to build one
 shared decode; the counting itself is a single distributed aggregate over all
-executors at once: records join the (broadcast) executor list on topic.
+executors at once: records join the executor list on topic.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.decode import CORRUPT, int_from_text
-from ..functions.timecols import DEFAULT_ZONE, UNIT_SECONDS, local_date, zone_offset_seconds
+from ..functions.decode import CORRUPT, JSON_OPTIONS, int_from_text, one_value
+from ..functions.timecols import DEFAULT_ZONE, INT_MIN, UNIT_SECONDS, local_date, zone_offset_seconds
 from ..operators.upsert import keep_latest
 from ..sources.logbus import read_records, read_table
 
@@ -27,7 +27,6 @@ RULE_SCHEMA = (
     "mdate_field_name string, mtime_field_name string, result_field_name string, "
     "store struct<target_db_module string, target_db_name string, target_table_name string>>>"
 )
-MAX_EXECUTORS = 10_000
 SUPPORTED_TYPES = ("count",)
 
 
@@ -108,16 +107,14 @@ class Plan:
 
 def accepted_plan(rules: DataFrame) -> Plan:
     ex = executor_table(rules).filter(F.col("reason").isNull())
-    rows = ex.select("app_ids", "log_name", "group_field", "calculate_field").limit(MAX_EXECUTORS + 1).collect()
-    if len(rows) > MAX_EXECUTORS:
-        raise ValueError(f"more than {MAX_EXECUTORS} rule executors")
+    rows = ex.select("app_ids", "log_name", "group_field", "calculate_field").collect()
     topics = sorted({f"applog.{a}.{r['log_name']}" for r in rows for a in (r["app_ids"] or []) if a is not None})
     names = sorted({f for r in rows for f in (r["group_field"] or []) if f is not None} | {r["calculate_field"] for r in rows})
-    per_topic = ex.select("*", F.explode("app_ids").alias("_app")).select(
+    per_topic = ex.select("*", F.explode(F.array_distinct("app_ids")).alias("_app")).select(
         F.concat(F.lit("applog."), F.col("_app").cast("string"), F.lit("."), F.col("log_name")).alias("topic"),
         "rule_id", "executor_id", "group_field", "calculate_field", "size", "result_name", "target_db", "target_table",
     )
-    return Plan(F.broadcast(per_topic), topics, names)
+    return Plan(per_topic, topics, names)
 
 
 def counted_rows(rules: DataFrame, records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -128,7 +125,7 @@ def counted_rows(rules: DataFrame, records: DataFrame, zone: str = DEFAULT_ZONE)
     schema = T.StructType(
         [T.StructField("logs", fields_schema), T.StructField(CORRUPT, T.StringType())]
     )
-    env = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    env = F.from_json(one_value(F.col("value")), schema, JSON_OPTIONS)
     src = records.filter(F.col("topic").isin(*plan.topics)) if plan.topics else records.limit(0)
     parsed = src.select("topic", F.inline(F.array(F.struct(env.alias("p")))))
     ok = parsed.filter(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.logs").isNotNull())
@@ -138,7 +135,7 @@ def counted_rows(rules: DataFrame, records: DataFrame, zone: str = DEFAULT_ZONE)
     joined = timed.join(plan.executors, "topic")
     off = zone_offset_seconds(zone)
     t = F.col("mtime").cast("bigint")
-    w = (t - F.pmod(t + F.lit(off), F.col("size"))).cast("int")
+    w = F.greatest(t - F.pmod(t + F.lit(off), F.col("size")), F.lit(INT_MIN)).cast("int")
     rows = joined.select(
         "rule_id", "executor_id", "target_db", "target_table", "result_name",
         F.transform("group_field", lambda g: F.element_at(F.col("_f"), g)).alias("group_values"),

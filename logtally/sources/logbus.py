@@ -81,12 +81,13 @@ def read_kafka_stream(
 
     Needs the ``spark-sql-kafka`` package on the cluster.  ``startingOffsets``
     defaults to ``latest``: a job without a checkpoint starts at the topic's end.
+    Records that Kafka deleted before they were read fail the job; a job that may
+    lose them sets ``failOnDataLoss`` to ``false`` in ``options``.
     """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if topics:
         reader = reader.option("subscribe", ",".join(topics))

@@ -1,32 +1,47 @@
-"""Counting rules as streaming jobs: one query, checkpoint and keyed target table per executor.
+"""Counting rules as streaming jobs: one query and checkpoint per executor, one keyed table per target.
 
 All queries read one shared source definition.  A target keeps one row per
-group (the newest window) or, for groupless executors, one row per window.
+group (the newest window) or, for groupless executors, one row per window, and
+several executors may write to it.  A checkpoint belongs to an executor with its
+settings: when a rule changes, only the executors it changes start afresh, and
+the targets keep their rows.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import checkpoint_root
-from ..functions.decode import CORRUPT, int_from_text
+from ..functions.decode import CORRUPT, JSON_OPTIONS, int_from_text, one_value
 from ..functions.timecols import DEFAULT_ZONE, local_date
 from ..operators.upsert import keep_latest
 from ..plans.rules import executor_table
 from ..sources.logbus import read_record_stream, read_table, table_path
-from .alarms import dropped_by_watermark, file_glob, source_tag, window_start_offset
+from .alarms import file_glob, source_tag, window_start_offset
 from .keyed_table import KeyedTable
 
-TARGET_SCHEMA = "target string, group_values array<string>, result_name string, result bigint, mdate string, mtime int"
 TARGET_COLUMNS = ["target", "group_values", "result_name", "result", "mdate", "mtime"]
+STORED_SCHEMA = (
+    "target string, group_values array<string>, result_name string, result bigint, mdate string, mtime int, executor_id int"
+)
+AT_ONCE = 8
 
 
 def executor_configs(rules: DataFrame) -> list[dict]:
-    """Accepted executors as plain dicts (rules are a small configuration table)."""
-    ex = executor_table(rules).filter(F.col("reason").isNull())
-    return [r.asDict(recursive=True) for r in ex.limit(10_001).collect()][:10_000]
+    """Accepted executors as plain dicts; each becomes a query, so there are as many as one driver can run."""
+    return [r.asDict(recursive=True) for r in executor_table(rules).filter(F.col("reason").isNull()).collect()]
+
+
+def executor_tag(cfg: dict) -> str:
+    """Name of an executor's checkpoint: its ids and a digest of its settings."""
+    digest = hashlib.sha1(json.dumps(cfg, sort_keys=True).encode()).hexdigest()[:12]
+    return f"{cfg['rule_id']}-{cfg['executor_id']}-{digest}"
 
 
 def executor_counts(stream: DataFrame, cfg: dict, zone: str = DEFAULT_ZONE, delay_seconds: int = 0) -> DataFrame:
@@ -35,7 +50,7 @@ def executor_counts(stream: DataFrame, cfg: dict, zone: str = DEFAULT_ZONE, dela
     names = sorted(set(cfg["group_field"]) | {cfg["calculate_field"]} - {"mtime"})
     logs = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("mtime", T.StringType())])
     schema = T.StructType([T.StructField("logs", logs), T.StructField(CORRUPT, T.StringType())])
-    env = F.from_json("value", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    env = F.from_json(one_value(F.col("value")), schema, JSON_OPTIONS)
     src = stream.filter(F.col("topic").isin(*topics))
     parsed = src.select(F.inline(F.array(F.struct(env.alias("p")))))
     ok = parsed.filter(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.logs").isNotNull())
@@ -55,66 +70,73 @@ def target_name(cfg: dict) -> str:
     return f"{cfg['target_db']}.{cfg['target_table']}"
 
 
-def target_merge(grouped: bool):
-    def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-        src = old.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
-        if grouped:
-            return keep_latest(src, ["target", "group_values"], [F.col("mtime"), F.col("_src")]).drop("_src")
-        return keep_latest(src, ["target", "mtime"], [F.col("_src")]).drop("_src")
-
-    return merge
+def merge_target(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Newest window per group, one row per window without groups; the greater executor id wins a tie."""
+    rows = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    rows = rows.withColumn("_window", F.when(F.size("group_values") == 0, F.col("mtime")).otherwise(0))
+    return keep_latest(rows, ["target", "group_values", "_window"], ["mtime", "executor_id", "_new"]).drop("_new", "_window")
 
 
 class TargetSink:
-    def __init__(self, table: KeyedTable, cfg: dict, zone: str):
-        self.table, self.cfg, self.zone = table, cfg, zone
+    """Writes one executor's micro-batches; executors that share a target take turns."""
+
+    def __init__(self, table: KeyedTable, lock: Lock, cfg: dict, zone: str):
+        self.table, self.lock, self.cfg, self.zone = table, lock, cfg, zone
 
     def rows(self, batch: DataFrame) -> DataFrame:
-        out = batch.filter(~F.exists("group_values", lambda v: v.isNull())).select(
+        return batch.filter(~F.exists("group_values", lambda v: v.isNull())).select(
             F.lit(target_name(self.cfg)).alias("target"),
             "group_values",
             F.lit(self.cfg["result_name"]).alias("result_name"),
             F.col("result").cast("bigint"),
             local_date("w", self.zone).alias("mdate"),
             F.col("w").alias("mtime"),
+            F.lit(self.cfg["executor_id"]).cast("int").alias("executor_id"),
         )
-        if self.cfg["group_field"]:
-            out = keep_latest(out, ["target", "group_values"], [F.col("mtime")])
-        return out
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.rows(batch))
+        with self.lock:
+            self.table.upsert(self.rows(batch))
 
 
-def start_rule_streams(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str,
-                       available_now: bool = True, trigger_seconds: int = 10, zone: str = DEFAULT_ZONE):
-    """Start one streaming query per accepted executor; returns (queries, tables)."""
-    queries, tables = [], []
+def rule_writers(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str, zone: str = DEFAULT_ZONE):
+    """``(writers, tables)``: a stream writer per accepted executor and the table of each target."""
+    tables: dict[str, tuple[KeyedTable, Lock]] = {}
+    writers = []
     for cfg in executor_configs(rules):
-        tfolder = f"{folder}/{target_name(cfg)}"
-        table = KeyedTable(spark, f"{tfolder}/table", TARGET_SCHEMA, target_merge(bool(cfg["group_field"])))
-        writer = (
+        name = target_name(cfg)
+        if name not in tables:
+            tables[name] = KeyedTable(spark, f"{folder}/{name}/table", STORED_SCHEMA, merge_target), Lock()
+        writers.append(
             executor_counts(stream, cfg, zone).writeStream.outputMode("update")
-            .foreachBatch(TargetSink(table, cfg, zone))
-            .option("checkpointLocation", f"{tfolder}/checkpoint")
+            .foreachBatch(TargetSink(*tables[name], cfg, zone))
+            .option("checkpointLocation", f"{folder}/{name}/checkpoint-{executor_tag(cfg)}")
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        queries.append(writer.start())
-        tables.append(table)
-    return queries, tables
+    return writers, [table for table, _ in tables.values()]
+
+
+def start_rule_streams(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str,
+                       trigger_seconds: int = 10, zone: str = DEFAULT_ZONE):
+    """Start one lasting query per accepted executor; returns (queries, tables)."""
+    writers, tables = rule_writers(spark, rules, stream, folder, zone)
+    return [w.trigger(processingTime=f"{trigger_seconds} seconds").start() for w in writers], tables
+
+
+def drain_rule_streams(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str,
+                       zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Bring all targets up to date with what the stream holds now, a few executors at a time."""
+    writers, tables = rule_writers(spark, rules, stream, folder, zone)
+    for start in range(0, len(writers), AT_ONCE):
+        for query in [w.trigger(availableNow=True).start() for w in writers[start : start + AT_ONCE]]:
+            query.awaitTermination()
+    out = spark.createDataFrame([], STORED_SCHEMA)
+    for table in tables:
+        out = out.unionByName(table.read())
+    return out.select(*TARGET_COLUMNS)
 
 
 def rule_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Every enabled count executor as its own streaming query over the record table, drained."""
     folder = f"{checkpoint_root(spark)}/rules/{source_tag(base)}"
     stream = read_record_stream(spark, file_glob(table_path(base, "log_messages")))
-    queries, tables = start_rule_streams(spark, read_table(spark, base, "alarm_rules"), stream, folder)
-    for q in queries:
-        q.awaitTermination()
-    out = spark.createDataFrame([], TARGET_SCHEMA)
-    for t in tables:
-        out = out.unionByName(t.read())
-    return out
-
-
-__all__ = ["rule_count_stream", "start_rule_streams", "dropped_by_watermark"]
+    return drain_rule_streams(spark, read_table(spark, base, "alarm_rules"), stream, folder)

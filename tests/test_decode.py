@@ -68,3 +68,16 @@ def test_single_parse_per_record(spark):
     plan = decode_records(df, AB)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
     assert F is not None
+
+
+def test_only_one_json_object_counts(spark):
+    good = '{"logs":{"a":1}}'
+    rows = decode_all(spark, [good, f" {good}\n", f"{good} junk", f"{good}}}", f"{good},{good}", "{'logs':{'a':1}}", "  ", None])
+    assert [rows[i][STATUS] for i in range(8)] == [None, None, *["malformed"] * 4, "empty", "empty"]
+
+
+def test_times_near_the_integer_limits(spark):
+    from logtally.functions.timecols import window_start
+
+    df = spark.createDataFrame([(-(2**31),), (2**31 - 1,), (0,)], "t int").select("t", window_start("t", 1800).alias("w"))
+    assert {r.t: r.w for r in df.collect()} == {-(2**31): -(2**31), 2**31 - 1: 2**31 - 1 - (2**31 - 1) % 1800, 0: 0}
