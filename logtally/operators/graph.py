@@ -26,6 +26,12 @@ def ensure_checkpoint_dir(df: DataFrame, checkpoint_dir: str | None = None) -> N
         sc.setCheckpointDir(target)
 
 
+def kept_rows(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared checkpoint folder, for plans that read them several times."""
+    ensure_checkpoint_dir(df)
+    return df.checkpoint()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every greater neighbour of a node on the smallest node around it."""
     both = edges.select("u", "v").union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))

@@ -3,9 +3,8 @@
 A bare ``lo <= v <= hi`` join is a nested loop.  Each range is instead spread
 over the /16 blocks it touches, and addresses join on their block plus the
 range test, which Spark runs as a hash join.  Because ranges are disjoint the
-spread table holds at most ``ranges + 65536`` rows, a proven bound: it is
-broadcast when under ``max_broadcast_rows`` and shuffled on the block key
-otherwise.  A range table is validated (``lo <= hi``, disjoint) before use,
+spread table holds at most ``ranges + 65536`` rows, and the optimizer broadcasts or
+shuffles it by its size.  A range table is validated (``lo <= hi``, disjoint) before use,
 since overlapping ranges would duplicate records.
 """
 
@@ -20,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.ipaddr import ipv4_to_long
 
 BLOCK_BITS = 16
-MAX_BROADCAST_ROWS = 2_000_000
+NO_BLOCKS = 1024
 
 
 def location_text() -> F.Column:
@@ -51,13 +50,11 @@ def validate_ranges(ranges: DataFrame) -> None:
         raise ValueError(f"overlapping IP ranges near lo={hit[0]['lo']}")
 
 
-def prepared_ranges(ranges: DataFrame, validate: bool = True, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Validated, spread range table, broadcast when its row count is under the bound."""
+def prepared_ranges(ranges: DataFrame, validate: bool = True) -> DataFrame:
+    """Validated, spread range table."""
     if validate:
         validate_ranges(ranges)
-    spread = spread_ranges(ranges.select("lo", "hi", "country", "region", "city"))
-    n = spread.count()
-    return F.broadcast(spread) if n <= max_broadcast_rows else spread
+    return spread_ranges(ranges.select("lo", "hi", "country", "region", "city"))
 
 
 def enrich(df: DataFrame, ip_col: str, ranges: DataFrame, validate: bool = True,
@@ -65,7 +62,10 @@ def enrich(df: DataFrame, ip_col: str, ranges: DataFrame, validate: bool = True,
     """Left-join each row to the range holding its IPv4 address; every input row is kept."""
     spread = prepared_ranges(ranges, validate)
     v = "_ipv"
-    rows = df.withColumn(v, ipv4_to_long(F.col(ip_col))).withColumn("_ipblock", F.shiftright(F.col(v), BLOCK_BITS))
+    # Rows without a valid address match nothing; negative blocks spread them if the join shuffles.
+    nowhere = -1 - F.pmod(F.xxhash64(*df.columns), F.lit(NO_BLOCKS))
+    block = F.coalesce(F.shiftright(F.col(v), BLOCK_BITS), nowhere)
+    rows = df.withColumn(v, ipv4_to_long(F.col(ip_col))).withColumn("_ipblock", block)
     cond = (rows["_ipblock"] == spread["_block"]) & (rows[v] >= spread["lo"]) & (rows[v] <= spread["hi"])
     joined = rows.join(spread, cond, "left")
     extra = [F.col("country"), F.col("region"), F.col("city")] if keep_parts else []

@@ -42,9 +42,15 @@ def topic_throughput(spark: SparkSession, base: str) -> DataFrame:
     return throughput(read_records(spark, base))
 
 
+def payload_digest() -> F.Column:
+    """SHA-256 of a record's value: equal payloads without carrying them as a grouping key."""
+    return F.sha2("value", 256)
+
+
 def duplicate_report(records: DataFrame) -> DataFrame:
     """Per topic: rows, exact repeated rows, and producer resends (same key and payload)."""
-    rows = records.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("m"))
+    digests = records.withColumn("value", payload_digest())
+    rows = digests.groupBy(*RECORD_COLUMNS).agg(F.count(F.lit(1)).alias("m"))
     payloads = rows.groupBy("topic", "msg_key", "value").agg(
         F.count(F.lit(1)).alias("c"), F.sum("m").alias("m")
     )
@@ -62,8 +68,8 @@ def duplicate_delivery_report(spark: SparkSession, base: str) -> DataFrame:
 
 def first_deliveries(records: DataFrame) -> DataFrame:
     """One row per (topic, msg_key, value): the earliest delivery by (ingest_ts, partition, offset)."""
-    best = records.filter(F.col("value").isNotNull()).groupBy("topic", "msg_key", "value").agg(
-        F.min(F.struct("ingest_ts", "kafka_partition", "kafka_offset")).alias("first")
+    best = records.filter(F.col("value").isNotNull()).groupBy("topic", "msg_key", payload_digest().alias("_digest")).agg(
+        F.min(F.struct("ingest_ts", "kafka_partition", "kafka_offset")).alias("first"), F.first("value").alias("value")
     )
     return best.select(
         "topic", "first.kafka_partition", "first.kafka_offset", "msg_key", "value", "first.ingest_ts"
@@ -162,6 +168,8 @@ def archive_by_day(
         log_name_of("topic").alias("log_name"),
         local_date("mtime", zone).alias("mdate"),
     )
+    # Rows of a folder come together and large folders are spread, so each gets few files of even size.
+    rows = rows.hint("rebalance", "log_name", "mdate")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log_name", "mdate")
     if file_format == "csv":
         writer = writer.option("header", "true")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timecols import DEFAULT_ZONE, local_date
+from ..operators.graph import kept_rows
 from ..operators.iprange import enrich, register_ip2location
 from ..operators.prefix import with_previous
 from ..sources.logbus import LOGIN_LOG, read_records, read_table
@@ -58,6 +59,7 @@ def country_hops(records: DataFrame, ranges: DataFrame, within: int = 3600) -> D
         F.col("role_id").isNotNull() & F.col("mtime").isNotNull()
     )
     located = enrich(lg, "ip", ranges, keep_parts=True).select("role_id", "country", *ORDER)
+    located = kept_rows(located)
     hour = F.floor(F.col("mtime") / 3600)
     prev = with_previous(located, ["role_id"], ORDER, hour, ["country", "mtime"])
     pairs = prev.select(

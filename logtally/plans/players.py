@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.timecols import DEFAULT_ZONE, INT_MAX, local_date, local_epoch
-from ..operators.graph import connected_components
+from ..operators.graph import connected_components, kept_rows
 from ..operators.prefix import carry_forward, with_previous
 from ..sources.logbus import BAN_LOG, LOGIN_LOG, PAY_LOG, read_records, read_table
 from .decoded import decoded
@@ -216,6 +216,8 @@ def fail_streak_bans(records: DataFrame, streak: int = 3, within: int = 3600) ->
     )
     hour = F.floor(F.col("mtime") / 3600)
     steps = lg.select("role_id", *ORDER, F.coalesce(F.col("result") == "fail", F.lit(False)).alias("f0"))
+    # Every lag below reads these few columns again, not the log table.
+    steps = kept_rows(steps)
     for k in range(1, streak):
         # f{k} = the failure flag k logins back: the previous row's f{k-1}.
         steps = with_previous(steps, ["role_id"], ORDER, hour, [f"f{k - 1}"]).withColumnRenamed(f"prev_f{k - 1}", f"f{k}")
@@ -231,7 +233,7 @@ def fail_streak_bans(records: DataFrame, streak: int = 3, within: int = 3600) ->
         "role_id", "mtime", F.lit(1).alias("_kind"), *ORDER[1:], "ban_key",
         F.lit(None).cast("struct<m:int,run:boolean>").alias("_state"),
     )
-    line = login_rows.unionByName(ban_rows)
+    line = kept_rows(login_rows.unionByName(ban_rows))
     order = ["mtime", "_kind", *ORDER[1:]]
     with_last = carry_forward(line, ["role_id"], order, hour, "_state", "_last")
     hit = with_last.filter(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import checkpoint_root
 from ..functions.decode import decode_records, fields
+from ..plans.bus import payload_digest
 from ..sources.logbus import LOGIN_LOG, RECORD_COLUMNS, of_log_name, read_record_stream, table_path
 from .alarms import file_glob, source_tag
 
@@ -14,12 +15,14 @@ from .alarms import file_glob, source_tag
 def without_resends(stream: DataFrame, memory_seconds: int = 600) -> DataFrame:
     """Keep one copy per (topic, msg_key, value) among copies arriving within ``memory_seconds``.
 
-    State for a payload is dropped once the arrival-time watermark passes it.
+    The state holds a digest of each payload and drops it once the arrival-time
+    watermark passes it.
     """
     return (
         stream.filter(F.col("value").isNotNull())
         .withWatermark("ingest_ts", f"{memory_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["topic", "msg_key", "value"])
+        .withColumn("_digest", payload_digest())
+        .dropDuplicatesWithinWatermark(["topic", "msg_key", "_digest"])
         .select(*RECORD_COLUMNS)
     )
 
