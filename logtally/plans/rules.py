@@ -98,6 +98,43 @@ def rejected_executors(rules: DataFrame) -> DataFrame:
     )
 
 
+def executor_problems(rules: DataFrame) -> DataFrame:
+    """``rule_id, executor_id, target_table, reason`` of each executor that cannot run.
+
+    JSON kinds count: a quoted number is no cycle length and the text "true" enables nothing.
+    """
+    rule = rules.select("rule_id", F.expr("try_parse_json(rule_json)").alias("rule"))
+    each = rule.select("rule_id", "rule", F.explode(F.expr("try_variant_get(rule, '$.executors', 'array<variant>')")).alias("e"))
+
+    def checked(document: str, path: str, kind: str, sql_type: str) -> str:
+        """SQL for the member's value if it is of the JSON kind, else NULL."""
+        member = f"try_variant_get({document}, '{path}', 'variant')"
+        return f"IF(schema_of_variant({member}) = '{kind}', try_variant_get({document}, '{path}', '{sql_type}'), NULL)"
+
+    units = ", ".join(f"'{unit}'" for unit in UNIT_SECONDS if unit != "second")
+    cycle = (
+        "size(try_variant_get(e, '$.cycle_type', 'array<variant>')) = 2 "
+        f"AND {checked('e', '$.cycle_type[0]', 'STRING', 'string')} IN ({units}) "
+        f"AND {checked('e', '$.cycle_type[1]', 'BIGINT', 'bigint')} > 0"
+    )
+    reason = f"""CASE WHEN NOT coalesce({checked('rule', '$.enabled', 'BOOLEAN', 'boolean')}, false) THEN 'disabled'
+        WHEN NOT coalesce({checked('e', '$.type', 'STRING', 'string')} = 'count', false) THEN 'unsupported_type'
+        WHEN NOT coalesce({cycle}, false) THEN 'bad_cycle' END"""
+    return each.select(
+        "rule_id",
+        F.expr("try_variant_get(e, '$.id', 'int')").alias("executor_id"),
+        F.expr("try_variant_get(e, '$.store.target_table_name', 'string')").alias("target_table"),
+        F.expr(reason).alias("reason"),
+    ).filter("reason IS NOT NULL")
+
+
+def rejected_rule_executors(spark: SparkSession, base: str) -> DataFrame:
+    """Executors that cannot run, in the running rule set and in the next one."""
+    sets = {"current": "alarm_rules", "next": "alarm_rules_next"}
+    parts = [executor_problems(read_table(spark, base, t)).select(F.lit(s).alias("rule_set"), "*") for s, t in sets.items()]
+    return parts[0].unionByName(parts[1])
+
+
 @dataclass(frozen=True)
 class Plan:
     executors: DataFrame
