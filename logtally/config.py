@@ -27,6 +27,7 @@ class AlarmJob:
     watermark_delay_seconds: int = 0
     trigger_seconds: int = 10
     ignore_parse_errors: bool = True
+    fail_on_missing_field: bool = False
     database: str = "alarm"
 
     def checkpoint_location(self, root: str) -> str:

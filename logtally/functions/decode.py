@@ -178,6 +178,18 @@ def decode_records(
     return out.filter(keep).drop(STATUS)
 
 
+def require_fields(df: DataFrame, declared: tuple[Field, ...], value_col: str = "value") -> DataFrame:
+    """Fail the job at the first JSON object that lacks a declared field by name; JSON null is present."""
+    lacking = []
+    for part in ("headers", "logs"):
+        names = F.array(*[F.lit(f.name) for f in declared if f.part == part]).cast("array<string>")
+        present = F.json_object_keys(F.get_json_object(value_col, f"$.{part}"))
+        lacking.append(F.when(present.isNotNull(), F.array_except(names, present)).otherwise(F.array().cast("array<string>")))
+    missing = F.concat(*lacking)
+    text = F.concat(F.lit("missing fields "), F.array_join(missing, ", "), F.lit(" in log record: "), F.col(value_col))
+    return df.filter(F.when(F.size(missing) > 0, F.raise_error(text).cast("boolean")).otherwise(F.lit(True)))
+
+
 def is_json(value: Column) -> Column:
     """True when the text parses as JSON of any kind."""
-    return F.try_parse_json(value).isNotNull()
+    return F.try_parse_json(one_value(value)).isNotNull()

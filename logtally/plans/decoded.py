@@ -14,12 +14,14 @@
 from __future__ import annotations
 
 import json
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import checkpoint_root
 from ..functions.decode import (
     CORRUPT,
     ENVELOPE,
@@ -125,7 +127,11 @@ def quarantine_records(records: DataFrame) -> DataFrame:
 
 
 def log_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    return quarantine_records(read_records(spark, base))
+    """Write the quarantined records to a table of their own and read it back."""
+    path = f"{checkpoint_root(spark)}/quarantine/{uuid.uuid4().hex}"
+    rows = quarantine_records(read_records(spark, base))
+    rows.write.partitionBy("reason").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 STRICT_FIELDS = {
@@ -175,14 +181,6 @@ def strict_missing_field_check(spark: SparkSession, base: str) -> DataFrame:
     return missing_field_counts(read_records(spark, base))
 
 
-def fail_on_missing(counts: DataFrame) -> None:
-    """The strict policy: raise when any declared field is missing from any record."""
-    bad = counts.filter(F.col("missing") > 0).limit(1).collect()
-    if bad:
-        r = bad[0]
-        raise ValueError(f"field {r['field']} missing from {r['missing']} records of {r['topic']}")
-
-
 _KIND = T.ArrayType(T.StructType([T.StructField("field", T.StringType()), T.StructField("kind", T.StringType())]))
 
 

@@ -2,9 +2,14 @@
 
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 
+import pytest
+
+from logtally.config import BAN_ALARM
 from logtally.plans import decoded, errors, players
-from logtally.plans.alarms import alarm_messages
+from logtally.plans.alarms import alarm_messages, job_records
+from logtally.streaming.jdbc_table import merge_statement
 
 from .conftest import records_df
 
@@ -70,3 +75,27 @@ def test_banned_roles_with_a_login(spark, data_dir):
             good.add(role)
     got = {r.role_id: r.bans for r in players.banned_roles_with_login(records).collect()}
     assert got == {role: n for role, n in bans.items() if role in good}
+
+
+def test_strict_jobs_fail_at_a_missing_field(spark):
+    strict = replace(BAN_ALARM, fail_on_missing_field=True)
+    present = [log("applog.1.ban_log", ban_key=None, mtime=60), ("applog.1.ban_log", "junk"), ("applog.1.ban_log", None)]
+    assert job_records(records_df(spark, present), strict).count() == 1
+    with pytest.raises(Exception, match="missing fields ban_key"):
+        job_records(records_df(spark, [*present, log("applog.1.ban_log", Ban_key="x", mtime=60)]), strict).collect()
+
+
+def test_relational_merge_statement():
+    assert merge_statement("t", "s", ["k", "mtime", "n"], ["k"], "mtime") == (
+        "INSERT INTO `t` (`k`, `mtime`, `n`) SELECT `k`, `mtime`, `n` FROM `s` ON DUPLICATE KEY UPDATE "
+        "`n` = IF(VALUES(`mtime`) >= `t`.`mtime`, VALUES(`n`), `t`.`n`), "
+        "`mtime` = IF(VALUES(`mtime`) >= `t`.`mtime`, VALUES(`mtime`), `t`.`mtime`)"
+    )
+    assert merge_statement("t", "s", ["k", "n"], ["k"]).endswith("ON DUPLICATE KEY UPDATE `n` = VALUES(`n`)")
+
+
+def test_quarantine_table(spark, scratch):
+    rows = [("applog.1.ban_log", v) for v in ("", "{", "[1]", '{"logs":{"mtime":"x"}}', '{"logs":{}}', '{"logs":{"mtime":5}}', '{"logs":{"mtime":5}} x')]
+    records_df(spark, rows).write.parquet(f"{scratch}/log_messages.parquet")
+    reasons = {r.kafka_offset: r.reason for r in decoded.log_quarantine(spark, scratch).collect()}
+    assert reasons == {0: "empty", 1: "not_json", 2: "not_object", 3: "bad_type", 4: "no_mtime", 6: "not_json"}
