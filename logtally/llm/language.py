@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.tables import learning_fold, read_table
-from logtally.llm.words import WordRows, chunks, sums
+from logtally.llm.words import WordRows, chunks, small_batches, sums
 
 CONTEXT = 4
 #: A node is a number: its length above this bit, its bytes below.
 TAG = 8 * (CONTEXT + 1)
 MAX_NODES = 200_000
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 150_000
 FOLDS, HELD_OUT = 4, 2
 UNKNOWN = "und"
 
@@ -68,7 +68,7 @@ def count_contexts(docs: DataFrame) -> DataFrame:
                         )
             words.clear()
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
                 words[lang].update(chunks(text))
             if sum(map(len, words.values())) > COUNTED_WORDS:
@@ -159,7 +159,7 @@ def predict_language(docs: DataFrame, model: ContextModel) -> DataFrame:
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         table = WordRows(model.word_bits)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch["text"].to_pylist()
             codes, counts = table.lookup(map(chunks, texts) if model.languages else [])
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))

@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 WORD_LIMIT = 500_000
 AT_ONCE = 50_000
+BATCH_ROWS = 512
 
 
 class _Numbers(dict):
@@ -64,6 +66,13 @@ class WordRows:
         self.filled = need
 
 
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows a few hundred at a time, which bounds the arrays that hold a value for every word."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def chunks(text: str | None) -> list[str]:
     """Pieces between spaces and line feeds; two of these in a row give an empty piece."""
     return text.replace("\n", " ").split(" ") if text else []
