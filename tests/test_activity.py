@@ -27,7 +27,7 @@ def frame(spark, rows):
     return records_df(spark, [
         (f"applog.{app}.{names[k]}", json.dumps({"headers": {"app_id": app}, "logs": {"role_id": role, "result": result, "mtime": t}}))
         for k, app, role, result, t in rows
-    ])
+    ])
 
 
 def local_day(t):
@@ -111,7 +111,7 @@ def test_executors_that_cannot_run(spark):
     good_and_bad = [
         executor(1), executor(2, "sum"), executor(3, None), executor(4, cycle=["minute", "5"]), executor(5, cycle=["week", 1]),
         executor(6, cycle=["day", 0]), executor(7, cycle=["hour", 1, 1]), executor(8, cycle=None), executor(9, "Count", ["x"]), {"id": 10},
-    ]
+    ]
     rules = [(1, {"enabled": True, "executors": good_and_bad}), (2, {"enabled": "true", "executors": [executor(1)]}), (3, {"executors": [executor(1, "sum")]})]
     rows = executor_problems(spark.createDataFrame([(i, json.dumps(r, indent=2)) for i, r in rules], "rule_id bigint, rule_json string")).collect()
     kinds = {2: "unsupported_type", 3: "unsupported_type", **dict.fromkeys(range(4, 9), "bad_cycle"), 9: "unsupported_type", 10: "unsupported_type"}

@@ -29,7 +29,7 @@ def executor(number, group_field=("child_app",), minutes=1, table="t"):
     return {
         "id": number, "cycle_type": ["minute", minutes], "type": "count", "group_field": group_field, "calculate_field": "detail",
         "result_field_name": "cnt", "store": {"target_db_module": "m", "target_db_name": "db", "target_table_name": table},
-    }
+    }
 
 
 def rule_frame(spark, *rules):
