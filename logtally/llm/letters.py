@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logtally.llm.words import small_batches
+
 SYMBOLS = 28
 OTHER_LETTER = 27
 _CLASSES = bytes(
@@ -35,7 +37,7 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             joined = b"  ".join(t or b"" for t in batch["text"].to_pylist())
             codes = np.frombuffer(b"\0\0" + joined.translate(_CLASSES, _CONTINUATION), np.uint8).astype(np.int32)
             total += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=SYMBOLS**3)

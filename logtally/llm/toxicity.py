@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from logtally.llm.letters import letter_class, letter_model
 from logtally.llm.tables import learning_fold, read_table, saved
-from logtally.llm.words import chunks
+from logtally.llm.words import chunks, small_batches
 
 #: Signs that stand for letters.
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
-}
+}
 SEPARATORS = ".-_*~"
 SIGN_BITS = 1.0
 JOIN_BITS = 2.0
@@ -41,7 +41,9 @@ BEGINNINGS = (5, 6, 7)
 PRIOR_DOCS = 10.0
 STRONGEST = (1, 4, 16)
 MAX_FEATURES = 50_000
-CALIBRATION_ROWS = 50_000
+LEARNING_ROWS = 50_000
+COUNTED_AT_ONCE = 300_000
+KNOWN_PIECES = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(
@@ -116,11 +118,19 @@ def _count_features(rows: DataFrame, among: frozenset[str] | None = None) -> Dat
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter[str] = Counter()
-        for batch in batches:
+
+        def counted() -> pa.RecordBatch:
+            columns = [pa.array([*total], pa.string()), pa.array([*total.values()], pa.int64())]
+            total.clear()
+            return pa.RecordBatch.from_arrays(columns, ["feature", "n"])
+
+        for batch in small_batches(batches):
             for words in batch["words"].to_pylist():
                 found = {f for word in words for f in _features(word)}
                 total.update(found if among is None else found & among)
-        yield pa.RecordBatch.from_arrays([pa.array([*total], pa.string()), pa.array([*total.values()], pa.int64())], ["feature", "n"])
+                if len(total) > COUNTED_AT_ONCE:
+                    yield counted()
+        yield counted()
 
     return rows.select("words").mapInArrow(count, "feature string, n long").groupBy("feature").agg(F.sum("n").alias("n"))
 
@@ -157,18 +167,29 @@ class ToxicityModel:
         for feature in _features(word):
             if feature in self.counts:
                 t, n = self.counts[feature]
-                odds = (t - toxic + PRIOR_DOCS * self.base) / (n - other + PRIOR_DOCS * (1 - self.base))
-                best = max(best, log(odds) - log(self.base / (1 - self.base)))
+                best = max(best, self._odds(t - toxic, n - other))
         return best
 
+    def _odds(self, toxic: int, other: int) -> float:
+        odds = (toxic + PRIOR_DOCS * self.base) / (other + PRIOR_DOCS * (1 - self.base))
+        return log(odds) - log(self.base / (1 - self.base))
+
     def scorer(self) -> Callable[[str | None], float]:
         words, known = _word_reader(self.costs), {}
+        strength = {feature: s for feature in self.counts if (s := self._odds(*self.counts[feature])) > 0}
+        # All features of a longer word begin like the word, which rules most words out at once.
+        openings = {feature[: BEGINNINGS[0]] for feature in strength}
+
+        def weight(word: str) -> float:
+            if len(word) < BEGINNINGS[0]:
+                return strength.get(word + " ", 0.0)
+            return max(strength.get(f, 0.0) for f in _features(word)) if word[: BEGINNINGS[0]] in openings else 0.0
 
         def evidence(piece: str) -> tuple[tuple[str, float], ...] | None:
             if piece not in known:
-                if len(known) > 1_000_000:
+                if len(known) > KNOWN_PIECES:
                     known.clear()
-                found = tuple((w, s) for w in words(piece) if (s := self.weight(w)) > 0)
+                found = tuple([(w, s) for w in words(piece) if (s := weight(w)) > 0])
                 known[piece] = found or None
             return known[piece]
 
@@ -180,38 +201,40 @@ class ToxicityModel:
         return score
 
 
-def _calibrate(model: ToxicityModel, rows: DataFrame, most: int) -> np.ndarray:
-    """Fit the document model on at most ``most`` rows ``toxic, words``, each weighed without its own label."""
+def _calibrate(model: ToxicityModel, rows: DataFrame) -> np.ndarray:
+    """Fit the document model on rows ``toxic, words``, each weighed without its own label."""
     shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             pairs = zip(batch["toxic"].to_pylist(), batch["words"].to_pylist(), strict=True)
             x = [_strengths(shared.value.weight(w, toxic, 1 - toxic) for w in words) for toxic, words in pairs]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(x, pa.list_(pa.float64()))], ["toxic", "x"])
 
-    seen = rows.mapInArrow(weigh, "toxic int, x array<double>").limit(most).toPandas()
+    seen = rows.mapInArrow(weigh, "toxic int, x array<double>").toPandas()
     return _fit(np.array(seen["x"].tolist()), seen["toxic"].to_numpy(dtype=float))
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``), leaving out the held-out fold.
 
-    The letter model counts all texts.  Feature counts cover all labelled learning rows;
-    the model keeps the ``MAX_FEATURES`` most frequent features of toxic documents, and
-    ``CALIBRATION_ROWS`` rows at most fit its last few weights.  If all labelled rows are
+    The letter model counts all texts.  The classifier is fitted to ``LEARNING_ROWS``
+    labelled documents at most, chosen by a hash of their ids, and keeps the
+    ``MAX_FEATURES`` most frequent features of toxic ones.  If all labelled rows are
     alike every text scores like them, without any labelled row as not toxic.
     """
     costs = letter_model(docs)
-    known = labels.filter(learning_fold(F.col("doc_id"), FOLDS, HELD_OUT) & F.col("toxic").isin(0, 1))
+    usable = labels.filter(learning_fold(F.col("doc_id"), FOLDS, HELD_OUT) & F.col("toxic").isin(0, 1))
+    known = usable.select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_reader(costs)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [sorted({w for piece in _pieces(t) for w in words(piece)}) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(found, pa.list_(pa.string()))], ["toxic", "words"])
 
-    labelled = docs.select("doc_id", "text").join(known.select("doc_id", F.col("toxic").cast("int").alias("toxic")), "doc_id")
+    # The chosen labels take less than a megabyte, so no text is shuffled for them.
+    labelled = docs.select("doc_id", "text").join(F.broadcast(known.limit(LEARNING_ROWS)), "doc_id")
     rows = saved(labelled.select("toxic", "text").mapInArrow(read, "toxic int, words array<string>"))
     size = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(size) < 2:
@@ -224,8 +247,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     model = ToxicityModel(costs, {f: (n, other.get(f, 0)) for f, n in toxic.items()}, size[1] / sum(size.values()))
     # Features that are no commoner in toxic documents never carry weight.
     model.counts = {f: c for f, c in model.counts.items() if c[0] * size[0] > c[1] * size[1]}
-    share = min(1.0, 0.9 * CALIBRATION_ROWS / sum(size.values()))
-    model.beta = _calibrate(model, rows if share == 1 else rows.sample(share, seed=1), CALIBRATION_ROWS)
+    model.beta = _calibrate(model, rows)
     return model
 
 
@@ -235,7 +257,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = shared.value.scorer()
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [score(t) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -245,9 +267,15 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that are not predicted to be toxic; rows without a ``doc_id`` stay."""
-    rejected = saved(toxicity(docs, learn(docs, labels)).filter("predicted = 1").select("doc_id").distinct())
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that are not predicted to be toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = shared.value.scorer()
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array([score(t) < 0.5 for t in batch["text"].to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
