@@ -20,10 +20,11 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import read_table, saved
+from logtally.llm.tables import read_table
 
 SHINGLE_WORDS = 5
 OVERLAP = 0.8
@@ -201,6 +202,18 @@ def word_frequencies(docs: DataFrame, words: frozenset[str]) -> tuple[dict[str,
     return found, found.pop("", 0)
 
 
+def _indexes(docs: DataFrame, benchmark: DataFrame, index_bytes: int) -> Iterator[Broadcast]:
+    """The benchmark on all executors, in parts that cover at most ``index_bytes`` of item texts."""
+    items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    passes = -(-size // index_bytes) or 1
+    for number in range(passes):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number) if passes > 1 else items
+        texts = [(r["item_id"], r["text"]) for r in part.collect()]
+        frequency = word_frequencies(docs, frozenset(w for _, text in texts for w in words_of(text)))
+        yield docs.sparkSession.sparkContext.broadcast(Benchmark(texts, *frequency))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``doc_id, item_id, overlap, score, word``: every benchmark item found in a document.
 
@@ -211,42 +224,32 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX
     sent to the executors covers ``index_bytes`` of item texts; a larger benchmark takes
     several passes over the documents.
     """
-    spark = docs.sparkSession
-    items = benchmark.filter("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = -(-size // index_bytes) or 1
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("overlap", pa.float64()), ("score", pa.float64()), ("word", pa.int64())])
 
-    def one_pass(number: int) -> DataFrame:
-        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number) if passes > 1 else items
-        texts = [(r["item_id"], r["text"]) for r in part.collect()]
-        frequency = word_frequencies(rows, frozenset(w for _, text in texts for w in words_of(text)))
-        shared = spark.sparkContext.broadcast(Benchmark(texts, *frequency))
-
+    def search(shared: Broadcast) -> DataFrame:
         def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                found = [
-                    (doc, item, *leak)
-                    for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
-                    for item, leak in shared.value.leaks(text).items()
-                ]
-                if found:
-                    columns = zip(*found, strict=True)
-                    types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                        ["doc_id", "item_id", "overlap", "score", "word"],
-                    )
+                texts = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True)
+                found = [(doc, item, *leak) for doc, text in texts for item, leak in shared.value.leaks(text).items()]
+                yield pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in found], schema)
 
         return rows.mapInArrow(find, "doc_id long, item_id long, overlap double, score double, word long")
 
-    return reduce(DataFrame.unionAll, map(one_pass, range(passes)))
+    return reduce(DataFrame.unionAll, map(search, _indexes(rows, benchmark, index_bytes)))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, index_bytes: int = INDEX_BYTES) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item."""
+
+    def clean(rows: DataFrame, shared: Broadcast) -> DataFrame:
+        def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array([not shared.value.leaks(t) for t in batch["text"].to_pylist()], pa.bool_()))
 
+        return rows.mapInArrow(keep, docs.schema)
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no benchmark item; rows without a ``doc_id`` stay."""
-    leaked = saved(leaked_items(docs, benchmark).select("doc_id").distinct())
-    return docs.join(leaked, "doc_id", "left_anti").select(docs.columns)
+    return reduce(clean, _indexes(docs, benchmark, index_bytes), docs)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

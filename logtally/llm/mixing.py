@@ -24,13 +24,14 @@ PARTS = 16
 SEED = 17
 
 
-def _source_key() -> Column:
-    """A key that tells a NULL source from every named one."""
-    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+def _drawn(docs: DataFrame, seed: int, *columns: Column | str) -> DataFrame:
+    """``columns`` of each row with ``name``, a key that tells a NULL source from every named one, and its ``draw``."""
+    name = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    return docs.select(*columns, name.alias("name"), F.xxhash64(F.lit(seed), "doc_id").alias("draw"), F.col("doc_id").alias("id"))
 
 
 def find_exponent(
-    totals: DataFrame, target_entropy: float | None = None, max_repeats: float | None = MAX_REPEATS
+    totals: DataFrame, target_entropy: float | None = None, max_repeats: float = MAX_REPEATS
 ) -> float:
     """Exponent for ``totals`` (``tokens`` of each source, all positive).
 
@@ -60,77 +61,92 @@ def find_exponent(
     return low if target_entropy is not None else high
 
 
-def mixture(
-    docs: DataFrame,
-    target_entropy: float | None = None,
-    max_repeats: float | None = MAX_REPEATS,
-    budget: int | None = None,
-    seed: int = SEED,
-) -> DataFrame:
-    """``doc_id, source, epoch, n_tokens, weight``: one row for each time a document is read.
+def _schedule(sized: DataFrame, exponent: float, budget: int | None, seed: int) -> tuple[DataFrame, DataFrame]:
+    """How to read each source (``weight, full, blocks``), and the blocks that are read once more.
 
-    Needs columns ``doc_id, source, text``.  Tokens are words between white space, at
-    least one a document.  ``budget`` is the number of tokens of the whole mixture; left
-    out, it is the smallest one that reads every document at least once.  No source
-    exceeds its part of the budget, and each stays within one document of it.  NULL is a
-    source of its own, NULL and empty texts count one token, an empty table gives no rows.
+    A source is read ``full`` times.  The further blocks have the last ``draw, id`` that is
+    read, or none if all of the block is.  A source of ``n`` documents has about ``sqrt(n)``
+    blocks of ``sqrt(n)`` documents, so no window holds a large part of it.
     """
-    sized = docs.select(
-        "doc_id",
-        "source",
-        _source_key().alias("name"),
-        F.greatest(F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")), F.lit(1)).cast("long").alias("n_tokens"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    ).checkpoint()
     totals = saved(sized.groupBy("name").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("docs")))
-    exponent = find_exponent(totals, target_entropy, max_repeats)
     norm, largest = totals.agg(F.sum(F.col("tokens") ** exponent), F.max("tokens")).first()
-    if norm is None:
-        norm, largest = 1.0, 1
-    every = budget is None
-    budget = largest ** (1 - exponent) * norm if every else budget
+    norm, least = norm or 1.0, F.lit(0)
+    if budget is None:
+        budget, least = (largest or 1) ** (1 - exponent) * norm, F.col("tokens")
     plan = saved(
         totals.withColumn("weight", F.col("tokens") ** exponent / norm)
-        .withColumn("quota", F.greatest(F.floor(F.col("weight") * budget), F.col("tokens") if every else F.lit(0)))
+        .withColumn("quota", F.greatest(F.floor(F.col("weight") * budget), least))
         .withColumn("full", F.floor(F.col("quota") / F.col("tokens")))
         .withColumn("rest", F.col("quota") - F.col("full") * F.col("tokens"))
-        .withColumn("blocks", F.ceil(F.sqrt("docs")))
-        .select("name", "weight", "full", "rest", "blocks")
+        .select("name", "weight", "full", "rest", F.ceil(F.sqrt("docs")).alias("blocks"))
     )
-    drawn = sized.join(plan, "name").withColumn("block", F.pmod("draw", "blocks"))
+    blocks = sized.join(plan, "name").withColumn("block", F.pmod("draw", "blocks"))
     order = F.xxhash64(F.lit(seed), "name", "block")
-    filled = Window.partitionBy("name").orderBy(order, "block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        drawn.groupBy("name", "block", "rest")
+    before = Window.partitionBy("name").orderBy(order, "block").rowsBetween(Window.unboundedPreceding, -1)
+    opened = saved(
+        blocks.groupBy("name", "block", "rest")
         .agg(F.sum("n_tokens").alias("tokens"))
-        .withColumn("start", F.coalesce(F.sum("tokens").over(filled), F.lit(0)))
+        .withColumn("start", F.coalesce(F.sum("tokens").over(before), F.lit(0)))
         .filter("start < rest")
         .select("name", "block", F.expr("rest - start").alias("room"), F.expr("start + tokens <= rest").alias("whole"))
     )
-    starts = saved(starts)
-    opened = drawn.join(starts, ["name", "block"])
-    inside = Window.partitionBy("name", "block").orderBy("draw", "doc_id", "n_tokens")
+    # Equal rows share a place in the order, so they are read or left together.
+    inside = Window.partitionBy("name", "block").orderBy("draw", "id")
     last = (
-        opened.filter("NOT whole")
-        .withColumn("end", F.sum("n_tokens").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+        blocks.join(opened.filter("NOT whole"), ["name", "block"])
+        .withColumn("end", F.sum("n_tokens").over(inside))
         .filter("end <= room")
+        .groupBy("name", "block")
+        .agg(F.max(F.struct("draw", "id")).alias("last"))
     )
-    columns = ["doc_id", "source", "epoch", "n_tokens", "weight"]
-    partial = [part.withColumn("epoch", F.col("full")).select(columns) for part in (opened.filter("whole"), last)]
-    complete = drawn.filter("full > 0").withColumn("epoch", F.explode(F.expr("sequence(0L, full - 1)")))
-    return complete.select(columns).unionByName(partial[0]).unionByName(partial[1])
+    return plan, saved(opened.filter("whole").select("name", "block").join(last, ["name", "block"], "full"))
+
+
+def _timed(drawn: DataFrame, plan: DataFrame, more: DataFrame) -> DataFrame:
+    """Add ``weight`` and ``times``, how often each row is read; both tables are far smaller than the documents."""
+    placed = drawn.join(plan, "name").withColumn("block", F.pmod("draw", "blocks"))
+    more = more.withColumn("again", F.lit(True))
+    again = F.expr("again IS NOT NULL AND (last IS NULL OR struct(draw, id) <= last)")
+    return placed.join(more, ["name", "block"], "left").withColumn("times", F.col("full") + again.cast("long"))
+
+
+def _plan_mixture(docs: DataFrame, target_entropy: float | None, max_repeats: float, budget: int | None, seed: int):
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+"))
+    sized = _drawn(docs, seed, "doc_id", "source", F.greatest(words, F.lit(1)).cast("long").alias("n_tokens")).checkpoint()
+    totals = saved(sized.groupBy("name").agg(F.sum("n_tokens").alias("tokens")))
+    return sized, *_schedule(sized, find_exponent(totals, target_entropy, max_repeats), budget, seed)
+
+
+def mixture(
+    docs: DataFrame,
+    target_entropy: float | None = None,
+    max_repeats: float = MAX_REPEATS,
+    budget: int | None = None,
+    seed: int = SEED,
+) -> DataFrame:
+    """``doc_id, source, epoch, n_tokens, weight``: one row for each time a document is read.
+
+    Needs columns ``doc_id, source, text``.  Tokens are words between white space, at
+    least one a document.  ``budget`` is the number of tokens of the whole mixture; left
+    out, it is the smallest one that reads every document at least once.  No source
+    exceeds its part of the budget, and each stays within one document of it.  NULL is a
+    source of its own, NULL and empty texts count one token, an empty table gives no rows.
+    """
+    timed = _timed(*_plan_mixture(docs, target_entropy, max_repeats, budget, seed)).filter("times > 0")
+    return timed.select("doc_id", "source", F.explode(F.expr("sequence(0L, times - 1)")).alias("epoch"), "n_tokens", "weight")
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
+def mixed_documents(
+    docs: DataFrame,
+    target_entropy: float | None = None,
+    max_repeats: float = MAX_REPEATS,
+    budget: int | None = None,
+    seed: int = SEED,
+) -> DataFrame:
     """The rows of ``docs``, each repeated as often as :func:`mixture` reads it."""
-    times = mixture(docs, **settings).groupBy("doc_id").agg(F.count("*").alias("times"))
-    owned = docs.groupBy("doc_id").agg(F.count("*").alias("rows"))
-    share = times.join(owned, times["doc_id"].eqNullSafe(owned["doc_id"])).select(
-        times["doc_id"].alias("_id"), F.expr("CAST(round(times / rows) AS INT)").alias("_times")
-    )
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    joined = rows.join(share, F.col("row.doc_id").eqNullSafe(F.col("_id"))).filter("_times > 0")
-    return joined.select("row", F.explode(F.sequence(F.lit(1), "_times"))).select("row.*")
+    _, plan, more = _plan_mixture(docs, target_entropy, max_repeats, budget, seed)
+    timed = _timed(_drawn(docs, seed, F.struct(*docs.columns).alias("row")), plan, more).filter("times > 0")
+    return timed.select("row", F.explode(F.expr("sequence(1L, times)"))).select("row.*")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -176,12 +176,14 @@ def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int
     Rows without a ``doc_id`` stay only where their group has no other member.
     """
     groups = near_duplicate_groups(docs, width, radius)
-    heads = saved(groups.filter("doc_id <=> component_id").groupBy("doc_id").agg(F.count("*").alias("copies")))
-    single = heads.filter("copies = 1")
-    many = heads.filter("copies > 1")
-    repeated = docs.join(many.select("doc_id"), docs["doc_id"].eqNullSafe(many["doc_id"]), "left_semi")
-    once = docs.join(single.select("doc_id"), docs["doc_id"].eqNullSafe(single["doc_id"]), "left_semi")
-    return once.unionByName(repeated.dropDuplicates(["doc_id"]))
+    sizes = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("head"))
+    marked = saved(sizes.filter("rows > 1 OR NOT doc_id <=> head").select(F.col("doc_id").alias("id"), F.expr("doc_id <=> head").alias("heads")))
+    # Most documents are unique, so the table of the others is the smaller one to join.
+    same = docs["doc_id"].eqNullSafe(marked["id"])
+    single = docs.join(marked, same, "left_anti")
+    if marked.filter("heads").isEmpty():
+        return single
+    return single.unionByName(docs.join(marked.filter("heads"), same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
