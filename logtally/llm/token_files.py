@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 
 from logtally.config import checkpoint_root
 from logtally.llm.tables import read_table
-from logtally.llm.words import WordRows, chunks
+from logtally.llm.words import WordRows, chunks, small_batches
 
 END_ID = 1
 SHARD_TOKENS = 1 << 20
@@ -135,12 +135,17 @@ def compress(ids: np.ndarray, first_rule: int, passes: int = PASSES, min_count:
         chosen = ordered[starts[often]]
         if not len(chosen):
             break
-        place = np.searchsorted(chosen, pairs)
-        at = np.flatnonzero(chosen[np.minimum(place, len(chosen) - 1)] == pairs)
+        first, second = np.zeros((2, int(symbols.max()) + 1), bool)
+        first[chosen >> np.uint64(32)], second[chosen & np.uint64(2**32 - 1)] = True, True
+        at = np.flatnonzero(first[symbols[:-1]] & second[symbols[1:]])
+        place = np.searchsorted(chosen, pairs[at])
+        found = chosen[np.minimum(place, len(chosen) - 1)] == pairs[at]
+        at, place = at[found], place[found]
         # In a run of overlapping pairs every second one is taken, beginning with the first.
         run = np.concatenate([[True], np.diff(at) > 1])
-        at = at[(at - np.maximum.accumulate(np.where(run, at, 0))) % 2 == 0]
-        symbols[at] = first_rule + len(rules) + place[at]
+        taken = (at - np.maximum.accumulate(np.where(run, at, 0))) % 2 == 0
+        at, place = at[taken], place[taken]
+        symbols[at] = first_rule + len(rules) + place
         symbols = np.delete(symbols, at + 1)
         rules = np.concatenate([rules, np.stack([chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)], 1).astype(np.uint32)])
     spans = np.ones(len(rules), np.uint32)
@@ -192,11 +197,11 @@ def write_tokens(
             row = {
                 "part": part, "shard": shard, "doc_ids": keys, "lengths": [len(t) for t in texts], "first_rule": first_rule,
                 "rules": rules.astype("<u4").tobytes(), "spans": spans.astype("<u4").tobytes(), "symbols": symbols.astype("<u4").tobytes(),
-            }
+            }
             types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int32(), *[pa.binary()] * 3]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], [*row])
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for key, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"].to_pylist()), strict=True):
                 keys.append(key)
                 texts.append(np.append(ids, np.uint32(end_id)))

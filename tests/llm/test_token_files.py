@@ -8,10 +8,11 @@ from logtally.llm.token_files import VOCABULARY, compress, decompress, read_toke
 
 from .helpers import documents, prose
 
+# Odd texts made up for the test.
 TEXTS = [
     "The dog's x.. (end). 12ab3 ½", "", None, "ΑΣ. İstanbul éa ﬁ ǅ ß", "한국어 日本語。 a\tb  c\r\nd", "...", "<|endoftext|> x",
     *(prose(i, 300) for i in range(30)),
-]
+]
 
 
 def test_round_trip(spark, scratch):
@@ -27,7 +28,7 @@ def test_round_trip(spark, scratch):
         ids = expected[row["doc_id"]]
         assert row.asDict() == {
             "doc_id": row["doc_id"], "start": start, "n_tokens": len(ids), "ids_crc32": zlib.crc32(np.array(ids, "<u4").tobytes()),
-        }
+        }
         start += len(ids)
 
 
