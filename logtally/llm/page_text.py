@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,37 +98,43 @@ def page_blocks(html: str | None) -> list[tuple[str, float, str]]:
     return blocks
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, host, blocks`` of every page."""
+def _sited(pages: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each page with its ``host``; pages without one form a site of their own."""
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    return pages.select(*columns, F.col("html").cast("string").alias("html"), host.alias("host"))
+
+
+def page_nodes(pages: DataFrame) -> DataFrame:
+    """``host, page, branch, role, content``: digests of every page and of each of its blocks."""
+    schema = pa.schema([("host", pa.string()), ("page", pa.int64()), ("branch", pa.string()), ("role", pa.float64()), ("content", pa.int64())])
+
+    def digest(text: str) -> int:
+        return xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("branch", pa.string()), ("role", pa.float64()), ("text", pa.string())]))
         for batch in batches:
-            blocks = [
-                [dict(zip(("branch", "role", "text"), b, strict=True)) for b in page_blocks(html)]
-                for html in batch["html"].to_pylist()
-            ]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(blocks, kind)], ["page_id", "url", "blocks"])
-
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    schema = f"page_id {dict(rows.dtypes)['page_id']}, url string, blocks array<struct<branch:string,role:double,text:string>>"
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    return rows.mapInArrow(parse, schema).withColumn("host", host)
+            rows = []
+            for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+                page = digest(html or "")
+                rows += [(host, page, branch, role, digest(text)) for branch, role, text in page_blocks(html)]
+            if rows:
+                arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), schema.types, strict=True)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
+    return _sited(pages).mapInArrow(parse, "host string, page long, branch string, role double, content long")
 
-def branch_importance(parsed: DataFrame) -> DataFrame:
+
+def branch_importance(nodes: DataFrame) -> DataFrame:
     """``host, branch, role, importance`` of each node with text.
 
     Its content entropy is 1 if every block differs and 0 if all are equal; a single
-    block counts as different, and copies of a page count once.  Blocks are counted by content first, so a site that holds
-    a third of all pages is spread like any other.
+    block counts as different, and copies of a page count once.  Blocks are counted by
+    content first, so a site that holds a third of all pages is spread like any other.
     """
-    blocks = parsed.select("host", F.xxhash64("blocks").alias("page"), F.explode("blocks").alias("b"))
-    once = blocks.select("host", "page", "b.branch", "b.role", F.xxhash64("b.text").alias("content")).distinct()
-    contents = once.groupBy("host", "branch", "role", "content").agg(F.count("*").alias("n"))
-    nodes = contents.groupBy("host", "branch", "role").agg(F.sum("n").alias("m"), F.sum(F.expr("n * ln(n)")).alias("s"))
+    contents = nodes.distinct().groupBy("host", "branch", "role", "content").agg(F.count("*").alias("n"))
+    sums = contents.groupBy("host", "branch", "role").agg(F.sum("n").alias("m"), F.sum(F.expr("n * ln(n)")).alias("s"))
     entropy = F.when(F.col("m") > 1, 1 - F.col("s") / (F.col("m") * F.log("m"))).otherwise(1.0)
-    return nodes.select("host", "branch", "role", (ROLE_SHARE * F.col("role") + (1 - ROLE_SHARE) * entropy).alias("importance"))
+    return sums.select("host", "branch", "role", (ROLE_SHARE * F.col("role") + (1 - ROLE_SHARE) * entropy).alias("importance"))
 
 
 def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -135,19 +142,29 @@ def main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Blocks are joined by line feeds.  NULL or empty pages and pages without main text have
     an empty text; pages without a host form a site of their own; repeated rows stay.
+    Pages are parsed twice, which is cheaper than keeping their parsed text in between.
     """
-    parsed = saved(parsed_pages(pages))
-    layout = (
-        branch_importance(parsed)
+    layout = saved(
+        branch_importance(page_nodes(pages))
         .filter(F.col("importance") < threshold)
         .groupBy("host")
         .agg(F.collect_set("branch").alias("layout"))
     )
-    kept = "filter(blocks, b -> layout IS NULL OR NOT array_contains(layout, b.branch))"
-    text = F.expr(f"array_join(transform({kept}, b -> b.text), '\\n')")
-    return parsed.join(layout, "host", "left").select("page_id", "url", text.alias("text")).withColumn(
-        "n_chars", F.char_length("text").cast("long")
-    )
+
+    def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = []
+            for html, removed in zip(batch["html"].to_pylist(), batch["layout"].to_pylist(), strict=True):
+                removed = set(removed or ())
+                texts.append("\n".join(text for branch, _, text in page_blocks(html) if branch not in removed))
+            yield pa.RecordBatch.from_arrays(
+                [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
+                ["page_id", "url", "text", "n_chars"],
+            )
+
+    rows = _sited(pages, "page_id", "url").join(layout, "host", "left").select("page_id", "url", "html", "layout")
+    kinds = dict(rows.dtypes)
+    return rows.mapInArrow(extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
