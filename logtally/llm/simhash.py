@@ -21,6 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logtally.llm.tables import read_table, saved
 from logtally.operators.graph import component_labels
@@ -149,6 +150,15 @@ def near_links(prints: DataFrame, radius: int = RADIUS, tile: int = TILE) -> Dat
     return pairs.select("one", "other").mapInArrow(_tile_links(radius), "src long, dst long")
 
 
+def _rooted(prints: DataFrame, radius: int) -> DataFrame:
+    """``print, first, root``: each distinct fingerprint, its smallest ``doc_id``, and a value that its group shares."""
+    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    labels = component_labels(near_links(firsts.select("print"), radius), "src", "dst")
+    return firsts.join(labels.withColumnRenamed("node", "print"), "print", "left").select(
+        "print", "first", F.coalesce("component", "print").alias("root")
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs`` (columns ``doc_id`` and ``text``).
 
@@ -158,11 +168,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: i
     repeated; a NULL ``doc_id`` never names a group unless it has no other member.
     """
     prints = saved(fingerprints(docs, width))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    labels = component_labels(near_links(firsts.select("print"), radius), "src", "dst")
-    rooted = firsts.join(labels.withColumnRenamed("node", "print"), "print", "left").withColumn(
-        "root", F.coalesce("component", "print")
-    )
+    rooted = _rooted(prints, radius)
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(named, "root").select("print", "component_id")
     return prints.join(groups, "print").select(
@@ -170,20 +176,46 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, radius: i
     )
 
 
+def _with_prints(docs: DataFrame, width: int) -> DataFrame:
+    """``row, print``: every whole row of ``docs`` beside the fingerprint of its text."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["row"].field("text")
+            prints = np.array([simhash((t.as_py() or "").encode(), width) for t in texts], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(prints.view(np.int64))], ["row", "print"])
+
+    schema = StructType([StructField("row", docs.schema), StructField("print", LongType())])
+    return docs.select(F.struct("*").alias("row")).mapInArrow(sketch, schema)
+
+
 def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their group, one row for each such ``doc_id``.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest ``doc_id``.
 
-    Rows without a ``doc_id`` stay only where their group has no other member.
+    Groups are made of rows, so different texts stay even if they share a ``doc_id`` or have none.
     """
-    groups = near_duplicate_groups(docs, width, radius)
-    sizes = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("head"))
-    marked = saved(sizes.filter("rows > 1 OR NOT doc_id <=> head").select(F.col("doc_id").alias("id"), F.expr("doc_id <=> head").alias("heads")))
+    prints = saved(fingerprints(docs, width))
+    order = F.struct(F.col("first").isNull(), "first", "print")
+    heads = _rooted(prints, radius).groupBy("root").agg(F.min(order).alias("head"))
+    heads = saved(heads.select(F.col("head.first").alias("id"), F.col("head.print").alias("head")))
+    leads = prints["doc_id"].eqNullSafe(heads["id"]) & (prints["print"] == heads["head"])
+    ids = prints.filter("doc_id IS NOT NULL").join(heads, leads, "left").groupBy("doc_id")
+    ids = ids.agg(F.count("*").alias("rows"), F.count("head").alias("heads")).filter("rows > 1 OR heads = 0")
     # Most documents are unique, so the table of the others is the smaller one to join.
-    same = docs["doc_id"].eqNullSafe(marked["id"])
-    single = docs.join(marked, same, "left_anti")
-    if marked.filter("heads").isEmpty():
-        return single
-    return single.unionByName(docs.join(marked.filter("heads"), same, "left_semi").dropDuplicates(["doc_id"]))
+    marked = saved(ids.select(F.col("doc_id").alias("id"), F.expr("rows > 1 AND heads > 0").alias("shared")))
+    same = docs["doc_id"] == marked["id"]
+    single = docs.filter("doc_id IS NOT NULL").join(marked, same, "left_anti")
+    # An id that several rows share does not tell which of them to keep; their fingerprints do.
+    unclear = []
+    if not marked.filter("shared").isEmpty():
+        unclear.append(docs.join(marked.filter("shared"), same, "left_semi"))
+    if not prints.filter("doc_id IS NULL").isEmpty():
+        unclear.append(docs.filter("doc_id IS NULL"))
+    for rows in unclear:
+        told = _with_prints(rows, width).withColumn("doc_id", F.col("row.doc_id"))
+        leads = told["doc_id"].eqNullSafe(heads["id"]) & (told["print"] == heads["head"])
+        single = single.unionByName(told.join(heads, leads, "left_semi").dropDuplicates(["doc_id", "print"]).select("row.*"))
+    return single
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,12 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 3]
     assert keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = [prose(i, 60) for i in range(12)]
+    ids = [None] * 5 + [7] * 4 + [1, 2, 3]
+    rows = [*zip(ids, texts, strict=True), (None, texts[0]), (None, texts[9]), (7, texts[5]), (7, texts[10]), (9, texts[1])]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ids[1] = 9
+    assert sorted((r["text"], r["doc_id"] or 0) for r in kept) == sorted((t, i or 0) for i, t in zip(ids, texts, strict=True))
