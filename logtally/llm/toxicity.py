@@ -33,6 +33,7 @@ LOOK_ALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c",
 }
 SEPARATORS = ".-_*~"
+OPENING, CLOSING = "([{\"' ", "!?.,;:)]}\"' "
 SIGN_BITS = 1.0
 JOIN_BITS = 2.0
 
@@ -47,8 +48,11 @@ KNOWN_PIECES = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(
-    r"[^\W\d_][0-9@$!|+(]+[^\W\d_]|^[0-9@$!|+(][^\W\d_]+$|([^\W\d_])\1\1|^[^\W\d_](?:[.\-_*~][^\W\d_]){2,}$"
+    r"[^\W\d_][0-9@$!|+(]+(?:[^\W\d_]|\W*$)|^[0-9@$!|+(]+[^\W\d_]|([^\W\d_])\1\1"
+    r"|(?<![^\W_])[^\W\d_](?:[.\-_*~](?:[^\W_]|[@$!|+(])){2,}(?![^\W_])"
 )
+#: Three or more single letters or signs with white space between them; punctuation may stand around the whole run.
+_SPACED = re.compile(r"(?<!\S)[^\w\s]*?((?:[^\W_]|[@$!|+(])(?:\s+(?:[^\W_]|[@$!|+(])){2,})(?=[^\w\s]*(?!\S))")
 
 
 def restore(text: str, costs: np.ndarray) -> str:
@@ -56,12 +60,15 @@ def restore(text: str, costs: np.ndarray) -> str:
 
     Digits and signs may stand for letters, separators and spaces between letters may be
     dropped, and a letter repeated three times or more may stand for one or two.
+    An opening bracket before the word and exclamation marks after it may be mere punctuation.
     """
     slots: list[list[tuple[str, float]]] = []
+    start, end = len(text) - len(text.lstrip(OPENING)), len(text.rstrip(CLOSING))
     for match in re.finditer(r"(.)\1*", text, re.DOTALL):
         char, run = match[1], len(match[0])
         if char in LOOK_ALIKES:
-            slots += [[(x, SIGN_BITS) for x in LOOK_ALIKES[char]]] * run
+            around = char == "(" and match.start() < start or char == "!" and match.start() >= end
+            slots += [[(x, SIGN_BITS) for x in LOOK_ALIKES[char]] + [("", 0.0)] * around] * run
         elif char == " " or char in SEPARATORS:
             slots.append([("", JOIN_BITS), (" ", 0.0)])
         elif run > 2:
@@ -86,17 +93,8 @@ def restore(text: str, costs: np.ndarray) -> str:
 
 def _pieces(text: str | None) -> set[str]:
     """Distinct lower-case pieces of a text; three or more single letters in a row make one piece."""
-    found = chunks(text.lower()) if text else []
-    pieces, letters = set(found), []
-    if sum(len(x) == 1 for x in pieces) > 1:
-        for piece in [*found, ""]:
-            if len(piece) == 1 and (piece.isalpha() or piece in LOOK_ALIKES):
-                letters.append(piece)
-            else:
-                if len(letters) > 2:
-                    pieces.add(" ".join(letters))
-                letters = []
-    return pieces
+    lower = text.lower() if text else ""
+    return {*chunks(lower), *(" ".join(run.split()) for run in _SPACED.findall(lower))}
 
 
 def _word_reader(costs: np.ndarray) -> Callable[[str], list[str]]:

@@ -46,3 +46,11 @@ def test_filter_and_missing_labels(spark, corpus):
     assert kept.filter("doc_id < 400 AND doc_id % 4 = 0").count() <= 2
     assert without_toxic(docs, labels.limit(0)).count() == 406
     assert without_toxic(docs.limit(0), labels).count() == 0
+
+
+def test_disguises_at_sentence_ends(spark, corpus):
+    spellings = ["s n a r v i t.", "s  n a r  v i t", '"s n a r v i t!"', "s n a r v i t !", "(p l 0 k k e r)", "snarvi7", "snarvi7!", "g-r-o-b-b-e-l!", "(g.r.o.b.b.e.l)", "p-l-0-k-k-e-r?"]
+    texts = [f"{prose(700 + i, 30)} {x} {prose(800 + i, 20)}" for i, x in enumerate(spellings)]
+    texts += [f"{prose(700 + i, 30)} {x} {prose(800 + i, 20)}" for i, x in enumerate(["a b c.", "kalo!", "(milo) 7", "1.2.3"])]
+    rows = {r["doc_id"]: r["predicted"] for r in toxicity(documents(spark, texts), learn(*corpus)).collect()}
+    assert [rows[i] for i in range(len(texts))] == [1] * len(spellings) + [0] * 4
