@@ -1,11 +1,10 @@
 """Removal of passages of several lines that repeat across a corpus.
 
-Every text is divided into chunks of lines.  A chunk ends where a rolling hash over the
-last two line hashes has a local minimum, so the boundaries depend on nearby lines only,
-a passage is divided alike wherever it stands, and chunks have two lines at least and
-three on average.  Chunks of several lines that occur
-more than once are found by hash, compared byte by byte, and removed except for their
-first occurrence.
+A passage repeats if two lines or more, one after the other, occurred before.  Every run
+of two lines is hashed at every place, whatever stands around it.  All runs of two lines
+inside a longer passage repeat as well, so together they cover the passage from its first
+to its last line.  Runs are compared by 128 bits of hash, and all but the first
+occurrence are removed.
 """
 
 from __future__ import annotations
@@ -13,63 +12,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import read_table
+from logtally.llm.tables import read_table, saved
 
 MIN_LINES = 2
-LEAST = "-9223372036854775808L"
+WHITE = " \t\n\r\v\f"
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, chunks``: the chunks of each text in order; joined by line feeds they give the text again.
+    """``doc_id, chunks``: the lines of each text in order; joined by line feeds they give the text again.
 
-    Only the last chunk of a text may be a single line.  A NULL text has NULL chunks.
+    A blank line belongs to the line before it.  A NULL text has NULL chunks.
     """
-    # A generator between the steps keeps the optimizer from repeating a step for each element of the next.
-    lines = docs.select("doc_id", F.inline_outer(F.array(F.struct(F.split("text", "\n", -1).alias("lines")))))
-    hashed = lines.select(
-        "doc_id", F.inline_outer(F.array(F.struct("lines", F.expr("transform(lines, x -> xxhash64(x))").alias("h"))))
-    )
-    rolled = "zip_with(h, concat(array(0L), slice(h, 1, size(h) - 1)), (now, last) -> now ^ shiftleft(last, 1))"
-    hashed = hashed.select("doc_id", F.inline_outer(F.array(F.struct("lines", F.expr(rolled).alias("r")))))
-    # Each value meets its neighbours; beyond either end of the text there is no smaller one.
-    ends = f"""
-        filter(transform(zip_with(
-                zip_with(r, concat(array({LEAST}), slice(r, 1, size(r) - 1)), (now, last) -> now < last),
-                zip_with(r, concat(slice(r, 2, size(r)), array({LEAST})), (now, next) -> now <= next),
-                (left, right) -> left AND right),
-            (hit, i) -> IF(hit OR i = size(r) - 1, i + 1, NULL)), i -> i IS NOT NULL)
-    """
-    cut = hashed.select("doc_id", F.inline_outer(F.array(F.struct("lines", F.expr(ends).alias("ends")))))
-    chunks = """
-        zip_with(concat(array(0), slice(ends, 1, size(ends) - 1)), ends,
-            (a, b) -> array_join(slice(lines, a + 1, b - a), '\\n'))
-    """
-    return cut.select("doc_id", F.expr(chunks).alias("chunks"))
+    return docs.select("doc_id", F.split("text", r"\n(?=[^\S\n]*\S)", -1).alias("chunks"))
 
 
 def repeated_chunks(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``doc_id, places``: positions of chunks of at least ``min_lines`` lines that occurred before.
+    """``doc_id, places``: where runs of ``min_lines`` chunks begin that occurred before, in ascending order.
 
-    The first occurrence is the one with the smallest ``doc_id`` and position.  Chunks of
-    white space only never count as repeated.
+    The first occurrence is the one with the smallest ``doc_id`` and position; a run that
+    overlaps it does not count.  Blank lines and white space at the end of a line make no difference.
     """
-    placed = (
-        line_chunks(docs.filter("doc_id IS NOT NULL"))
-        .select("doc_id", F.posexplode("chunks").alias("place", "chunk"))
-        .filter(F.regexp_count("chunk", F.lit("\n")) >= min_lines - 1)
-        .filter(F.trim(F.translate("chunk", "\n\t\r", "   ")) != "")
-        .withColumn("hash", F.xxhash64("chunk"))
+    bare = F.transform("chunks", lambda chunk: F.rtrim(chunk, F.lit(WHITE))).alias("lines")
+    # A generator between the steps keeps the optimizer from repeating the first for each element of the second.
+    lines = line_chunks(docs.filter("doc_id IS NOT NULL AND text IS NOT NULL")).select(
+        "doc_id", F.inline(F.array(F.struct(bare)))
     )
-    often = placed.select("hash").groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    suspects = placed.join(often, "hash", "left_semi").checkpoint()
-    firsts = (
-        suspects.groupBy("hash", "chunk")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select("hash", F.col("chunk").alias("same"), "first")
-    )
-    later = suspects.join(firsts, "hash").filter("chunk = same AND struct(doc_id, place) > first")
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    starts = f"slice(lines, 1, greatest(size(lines) - {min_lines - 1}, 0))"
+    runs = lines.select("doc_id", F.posexplode(F.expr(f"transform({starts}, (x, i) -> slice(lines, i + 1, {min_lines}))")).alias("place", "run"))
+    # Only the first chunk of a text can be blank.
+    runs = saved(runs.filter("run[0] <> ''").select("doc_id", "place", F.xxhash64("run").alias("a"), F.xxhash64(F.lit(1), "run").alias("b")))
+    firsts = runs.groupBy("a", "b").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    later = runs.join(firsts, ["a", "b"]).filter(f"doc_id > first.doc_id OR place >= first.place + {min_lines}")
+    return later.groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
 
 
 def without_repeated_passages(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -77,16 +51,22 @@ def without_repeated_passages(docs: DataFrame, min_lines: int = MIN_LINES) -> Da
 
     Rows that share a ``doc_id`` count as one document and lose the same positions; rows
     without one stay as they are.  NULL texts stay NULL, a text that consists of repeats
-    becomes empty.
+    becomes empty.  ``removed_chunks`` counts the passages removed.
     """
     places = repeated_chunks(docs, min_lines).select(F.col("doc_id").alias("id"), "places")
-    texts = docs.select("doc_id", "text")
-    hit = texts.join(places, F.col("doc_id") == F.col("id"), "left")
+    hit = docs.select("doc_id", "text").join(places, F.col("doc_id") == F.col("id"), "left")
     clean = hit.filter("places IS NULL").select("doc_id", "text", F.lit(0).alias("removed_chunks"))
-    cut = hit.filter("places IS NOT NULL")
-    kept = F.expr("array_join(filter(chunks, (c, i) -> NOT array_contains(places, i)), '\\n')")
-    chunked = line_chunks(cut.select(F.struct("doc_id", "places").alias("doc_id"), "text"))
-    changed = chunked.select("doc_id.*", "chunks").select("doc_id", kept.alias("text"), F.size("places").alias("removed_chunks"))
+    cut = line_chunks(hit.filter("places IS NOT NULL").select(F.struct("doc_id", "places").alias("doc_id"), "text"))
+    # What stays lies between the end of one removed run and the start of the next.
+    kept = f"""
+        array_join(flatten(zip_with(
+            concat(array(0), transform(places, p -> p + {min_lines})), concat(places, array(size(chunks))),
+            (a, b) -> slice(chunks, a + 1, greatest(b - a, 0)))), '\\n')
+    """
+    passages = f"size(filter(places, (p, i) -> i = 0 OR p > places[i - 1] + {min_lines}))"
+    changed = cut.select("doc_id.*", F.inline_outer(F.array(F.struct("chunks")))).select(
+        "doc_id", F.expr(kept).alias("text"), F.expr(passages).alias("removed_chunks")
+    )
     return clean.unionByName(changed)
 
 

@@ -7,7 +7,7 @@ def test_chunks_give_the_text_again(spark):
     texts = ["\n".join(prose(100 * i + j, 5) for j in range(i % 30)) for i in range(60)] + ["", "\n\n", "x\n", "\n" * 5000, None]
     rows = line_chunks(documents(spark, texts)).collect()
     assert {r["doc_id"]: None if r["chunks"] is None else "\n".join(r["chunks"]) for r in rows} == dict(enumerate(texts))
-    assert all("\n" in chunk for r in rows for chunk in (r["chunks"] or [])[:-1])
+    assert all(chunk.split("\n")[0].strip() for r in rows for chunk in (r["chunks"] or [])[1:])
 
 
 def test_later_copies_of_a_passage_go(spark):
@@ -20,8 +20,7 @@ def test_later_copies_of_a_passage_go(spark):
     for d in range(1, 6):
         left = rows[d]["text"].split("\n")
         own = [line for line in texts[d].split("\n") if line not in passage]
-        assert [line for line in left if line not in passage] == own
-        assert len(left) - len(own) <= 7  # what shares a chunk with other lines, or stands alone, stays
+        assert left == own
         assert rows[d]["removed_chunks"] > 0
     assert all(rows[d]["text"] == texts[d] for d in range(6, 11))
 
@@ -30,3 +29,19 @@ def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, ["\n".join(prose(j, 6) for j in range(9))])
     assert {r["text"] for r in without_repeated_passages(docs.unionByName(docs)).collect()} == {docs.first()["text"]}
     assert without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_passages_in_different_surroundings(spark):
+    passages = [[prose(100 * n + i, 9) for i in range(n % 5 + 2)] for n in range(40)]
+    own = [[prose(50_000 + 10 * d + j, 7) for j in range(d % 4 + 1)] for d in range(80)]
+    texts = ["\n".join([*own[d], *passages[d % 40], *own[d][::-1][:1], f"end {d}"]) for d in range(80)]
+    rows = {r["doc_id"]: r for r in without_repeated_passages(documents(spark, texts)).collect()}
+    assert all(rows[d]["text"] == texts[d] for d in range(40))
+    assert all(rows[d]["text"] == "\n".join([*own[d], own[d][-1], f"end {d}"]) for d in range(40, 80))
+    assert all(rows[d]["removed_chunks"] == 1 for d in range(40, 80))
+
+
+def test_blank_lines_and_repeats_inside_a_text(spark):
+    texts = ["a\n\nb\nc", "x\na\nb\n\ny", "one\n\n", "one\n\n", "k\nk\nk", "p\nq\np\nq\np", "\n\na\nb", "a\nc"]
+    rows = {r["doc_id"]: r["text"] for r in without_repeated_passages(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(8)] == [texts[0], "x\ny", *texts[2:5], "p\nq", "\n", "a\nc"]
