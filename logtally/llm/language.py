@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.tables import learning_fold, read_table
+from logtally.llm.tables import learning_fold, read_table, saved
 from logtally.llm.words import WordRows, chunks, small_batches, sums
 
 CONTEXT = 4
@@ -79,29 +79,23 @@ def count_contexts(docs: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-class ContextModel:
-    """Frozen context trees of all languages: bits of each known gram and of each escape, by language."""
-
-    def __init__(self, langs: np.ndarray, grams: np.ndarray, times: np.ndarray):
-        self.languages = sorted(set(langs))
-        self.grams, place = np.unique(grams, return_inverse=True)
-        counts = np.zeros((len(self.grams), len(self.languages)))
-        counts[place, np.searchsorted(self.languages, langs) if len(langs) else []] = times
-        self.bits, self.escapes = np.zeros((2, *counts.shape))
-        self.root = np.zeros(len(self.languages))
+class ContextTree:
+    """Frozen contexts of one language: bits of each known gram and of each escape."""
+
+    def __init__(self, grams: np.ndarray, times: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, counts = grams[order], times[order]
+        self.bits, self.escapes = np.zeros((2, len(grams)))
+        self.root = 0.0
         for length in range(1, CONTEXT + 2):
             here = np.flatnonzero(self.grams >> TAG == length)
             if not len(here):
                 break
             body = self.grams[here] & (1 << TAG) - 1
-            contexts, group = np.unique(body >> 8, return_inverse=True)
-            seen, kinds = np.zeros((2, len(contexts), len(self.languages)))
-            np.add.at(seen, group, counts[here])
-            np.add.at(kinds, group, counts[here] > 0)
-            escape = np.log2((seen + kinds) / np.maximum(kinds, 1), where=seen > 0, out=np.zeros_like(seen))
-            own = np.log2(np.maximum(seen + kinds, 1)[group] / np.maximum(counts[here], 1))
-            shorter = self._bits(length - 1, body & (1 << 8 * (length - 1)) - 1)
-            self.bits[here] = np.where(counts[here] > 0, own, escape[group] + shorter)
+            contexts, group, kinds = np.unique(body >> 8, return_inverse=True, return_counts=True)
+            whole = np.bincount(group, counts[here]) + kinds
+            self.bits[here] = np.log2(whole[group] / counts[here])
+            escape = np.log2(whole / kinds)
             if length == 1:
                 self.root = escape[0]
             else:
@@ -113,9 +107,9 @@ class ContextModel:
         at = np.minimum(np.searchsorted(self.grams, gram), len(self.grams) - 1)
         return at, self.grams[at] == gram
 
-    def _bits(self, length: int, body: np.ndarray) -> np.ndarray:
+    def bits_of(self, length: int, body: np.ndarray) -> np.ndarray:
         """Bits of the last of ``length`` bytes after the others; an unknown node escapes to the next shorter one."""
-        total, left = np.zeros((len(body), len(self.languages))), np.arange(len(body))
+        total, left = np.zeros(len(body)), np.arange(len(body))
         for size in range(length, 0, -1):
             at, known = self._find(size, body)
             total[left[known]] += self.bits[at[known]]
@@ -129,22 +123,38 @@ class ContextModel:
         total[left] += 8.0
         return total
 
+
+class ContextModel:
+    """The context trees of all languages, each as large as it would be without the others."""
+
+    def __init__(self, trees: dict[str, ContextTree]):
+        self.languages = sorted(trees)
+        self.trees = [trees[lang] for lang in self.languages]
+
     def word_bits(self, words: list[str]) -> np.ndarray:
         """Exact code length of each word and the space after it, by language."""
         data, place, word = _positions(words)
         bits = np.zeros((len(data), len(self.languages)))
         for length in range(2, CONTEXT + 2):
             ends = np.flatnonzero(place >= length - 1 if length > CONTEXT else place == length - 1)
-            bits[ends] = self._bits(length, _bodies(data, ends, length))
+            body = _bodies(data, ends, length)
+            for lang, tree in enumerate(self.trees):
+                bits[ends, lang] = tree.bits_of(length, body)
         return sums(bits, np.bincount(word, minlength=len(words)))
 
 
 def learn_languages(docs: DataFrame, max_nodes: int = MAX_NODES) -> ContextModel:
-    """Context trees from all rows of ``docs`` with a language and a text; the ``max_nodes`` most frequent nodes stay."""
-    counts = count_contexts(docs.filter("lang IS NOT NULL AND text IS NOT NULL"))
-    kept = counts.orderBy(F.desc("n"), "gram", "lang").limit(max_nodes)
-    table = kept.toPandas()
-    return ContextModel(table["lang"].to_numpy(), table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.float64))
+    """Context trees from all rows of ``docs`` with a language and a text.
+
+    Each language keeps its own ``max_nodes`` most frequent nodes, however large the others are.
+    """
+    counts = saved(count_contexts(docs.filter("lang IS NOT NULL AND text IS NOT NULL")))
+    trees = {}
+    for row in counts.select("lang").distinct().collect():
+        nodes = counts.filter(F.col("lang") == row["lang"]).orderBy(F.desc("n"), "gram").limit(max_nodes)
+        table = nodes.select("gram", "n").toPandas()
+        trees[row["lang"]] = ContextTree(table["gram"].to_numpy(np.int64), table["n"].to_numpy(np.float64))
+    return ContextModel(trees)
 
 
 def predict_language(docs: DataFrame, model: ContextModel) -> DataFrame:

@@ -56,3 +56,15 @@ def test_code_lengths_follow_the_definition(spark):
 def test_nothing_learned(spark):
     model = learn_languages(documents(spark, ["a"]).limit(0))
     assert [r["lang_pred"] for r in predict_language(documents(spark, ["a b"]), model).collect()] == ["und"]
+
+
+def test_rare_language_beside_a_large_one(spark):
+    large = documents(spark, [prose(i, 2000, SOUNDS["xa"]) for i in range(40)], "xa")
+    rare = documents(spark, [prose(1, 60, SOUNDS["xb"])], "xb")
+    alone, model = learn_languages(rare, 150), learn_languages(large.unionByName(rare), 150)
+    assert model.languages == ["xa", "xb"]
+    words = prose(2, 50, SOUNDS["xb"]).split()
+    assert (model.word_bits(words)[:, 1] == alone.word_bits(words)[:, 0]).all()
+    texts = [prose(100 + i, 12, SOUNDS[lang]) for i in range(10) for lang in ("xa", "xb")]
+    rows = {r["doc_id"]: r["lang_pred"] for r in predict_language(documents(spark, texts), model).collect()}
+    assert [rows[i] for i in range(20)] == ["xa", "xb"] * 10
