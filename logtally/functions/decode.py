@@ -34,6 +34,8 @@ INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 CORRUPT = "_corrupt_record"
 ENVELOPE = "_envelope"
 STATUS = "_decode_status"
+# An object followed by a closing bracket, or a value that is no object.
+MAY_CLOSE = r"\}\s*\]|^\s*[^\s{]"
 
 # Decode outcomes carried in the status column (NULL means decodable).
 EMPTY = "empty"
@@ -100,9 +102,15 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "all
 
 
 def one_value(text: Column) -> Column:
-    """The text, or one that is no JSON where more follows the first JSON value (the parser ignores what follows)."""
+    """The text, or one that is no JSON where more follows the first JSON value (the parser ignores what follows).
+
+    Inside brackets the text must be one element at most.  What follows the value could close the
+    brackets itself, so a text where that may have happened must be a member's value inside braces too.
+    """
     values = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(text.isNull() | F.coalesce(values.isin(0, 1), F.lit(False)), text).otherwise(F.lit("!"))
+    member = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = values.isin(0, 1) & (~text.rlike(MAY_CLOSE) | member.isNotNull())
+    return F.when(text.isNull() | F.coalesce(alone, F.lit(False)), text).otherwise(F.lit("!"))
 
 
 def parse_envelope(value: Column, declared: tuple[Field, ...]) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import APP_ERROR_ALARM
+from ..config import APP_ERROR_ALARM, session_setting
 from ..functions.timecols import DEFAULT_ZONE, INT_MAX, INT_MIN, local_midnight_epoch, window_start
 from ..sources.logbus import read_records, read_table
 from .alarms import error_minute_rows, job_records
@@ -461,7 +461,9 @@ def write_daily_summary(spark: SparkSession, rows: DataFrame, table: str, locati
         f"cnt BIGINT, mdate STRING) USING parquet PARTITIONED BY (mdate) LOCATION '{location}'"
     )
     ordered = rows.select("app_id", "child_app", "level", "records", "cnt", "mdate")
-    ordered.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    # An insert into a catalog table takes the overwrite mode from the session alone.
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        ordered.write.insertInto(table, overwrite=True)
     return spark.table(table).select("mdate", "app_id", "child_app", "level", "records", "cnt")
 
 

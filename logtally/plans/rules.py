@@ -10,11 +10,11 @@ executors at once: records join the executor list on topic.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.decode import CORRUPT, JSON_OPTIONS, int_from_text, one_value
 from ..functions.timecols import DEFAULT_ZONE, INT_MIN, UNIT_SECONDS, local_date, zone_offset_seconds
@@ -27,7 +27,7 @@ RULE_SCHEMA = (
     "mdate_field_name string, mtime_field_name string, result_field_name string, "
     "store struct<target_db_module string, target_db_name string, target_table_name string>>>"
 )
-SUPPORTED_TYPES = ("count",)
+CYCLE_UNITS = ("minute", "hour", "day")
 
 
 def parsed_rules(rules: DataFrame) -> DataFrame:
@@ -50,8 +50,8 @@ def flatten_catalog(rules: DataFrame) -> DataFrame:
         "group_field",
         F.col("r.log_name").alias("log_name"),
         F.col("r.enabled").alias("enabled"),
-        F.col("e.cycle_type")[0].alias("cycle_unit"),
-        F.col("e.cycle_type")[1].try_cast("int").alias("cycle_n"),
+        F.get("e.cycle_type", 0).alias("cycle_unit"),
+        F.get("e.cycle_type", 1).try_cast("int").alias("cycle_n"),
         F.col("e.type").alias("type"),
         F.col("e.store.target_table_name").alias("target_table"),
     )
@@ -61,45 +61,8 @@ def rule_catalog_flatten(spark: SparkSession, base: str) -> DataFrame:
     return flatten_catalog(read_table(spark, base, "alarm_rules"))
 
 
-def executor_table(rules: DataFrame) -> DataFrame:
-    """One row per executor of every rule with its validation status (``reason`` NULL when accepted)."""
-    r = parsed_rules(rules).filter(F.col("r").isNotNull())
-    ex = r.select("rule_id", "r", F.explode("r.executors").alias("e"))
-    unit = F.col("e.cycle_type")[0]
-    n = F.col("e.cycle_type")[1].try_cast("int")
-    size = F.coalesce(
-        *[F.when(unit == u, F.lit(s) * n) for u, s in UNIT_SECONDS.items() if u != "second"]
-    )
-    reason = (
-        F.when(~F.coalesce(F.col("r.enabled"), F.lit(False)), F.lit("disabled"))
-        .when(~F.coalesce(F.col("e.type").isin(*SUPPORTED_TYPES), F.lit(False)), F.concat(F.lit("unsupported type: "), F.coalesce(F.col("e.type"), F.lit("NULL"))))
-        .when(size.isNull() | (n <= 0), F.lit("bad cycle"))
-        .when(F.col("e.calculate_field").isNull(), F.lit("no calculate field"))
-    )
-    return ex.select(
-        "rule_id",
-        F.col("e.id").alias("executor_id"),
-        F.col("r.app_ids").alias("app_ids"),
-        F.col("r.log_name").alias("log_name"),
-        F.coalesce(F.col("e.group_field"), F.array().cast("array<string>")).alias("group_field"),
-        F.col("e.calculate_field").alias("calculate_field"),
-        size.cast("bigint").alias("size"),
-        F.col("e.result_field_name").alias("result_name"),
-        F.col("e.store.target_db_name").alias("target_db"),
-        F.col("e.store.target_table_name").alias("target_table"),
-        reason.alias("reason"),
-    )
-
-
-def rejected_executors(rules: DataFrame) -> DataFrame:
-    """Executors of enabled rules that cannot run, with the reason."""
-    return executor_table(rules).filter(F.col("reason").isNotNull() & (F.col("reason") != "disabled")).select(
-        "rule_id", "executor_id", "reason"
-    )
-
-
-def executor_problems(rules: DataFrame) -> DataFrame:
-    """``rule_id, executor_id, target_table, reason`` of each executor that cannot run.
+def checked_executors(rules: DataFrame) -> DataFrame:
+    """``rule_id, rule, e, reason``: every executor as a JSON value; ``reason`` is NULL if it can run.
 
     JSON kinds count: a quoted number is no cycle length and the text "true" enables nothing.
     """
@@ -111,7 +74,7 @@ def executor_problems(rules: DataFrame) -> DataFrame:
         member = f"try_variant_get({document}, '{path}', 'variant')"
         return f"IF(schema_of_variant({member}) = '{kind}', try_variant_get({document}, '{path}', '{sql_type}'), NULL)"
 
-    units = ", ".join(f"'{unit}'" for unit in UNIT_SECONDS if unit != "second")
+    units = ", ".join(f"'{unit}'" for unit in CYCLE_UNITS)
     cycle = (
         "size(try_variant_get(e, '$.cycle_type', 'array<variant>')) = 2 "
         f"AND {checked('e', '$.cycle_type[0]', 'STRING', 'string')} IN ({units}) "
@@ -120,12 +83,55 @@ def executor_problems(rules: DataFrame) -> DataFrame:
     reason = f"""CASE WHEN NOT coalesce({checked('rule', '$.enabled', 'BOOLEAN', 'boolean')}, false) THEN 'disabled'
         WHEN NOT coalesce({checked('e', '$.type', 'STRING', 'string')} = 'count', false) THEN 'unsupported_type'
         WHEN NOT coalesce({cycle}, false) THEN 'bad_cycle' END"""
-    return each.select(
+    return each.withColumn("reason", F.expr(reason))
+
+
+def executor_table(rules: DataFrame) -> DataFrame:
+    """One row per executor of every rule with its validation status (``reason`` NULL when accepted).
+
+    ``settings`` holds what the executor depends on as a JSON text.
+    """
+
+    def member(document: str, path: str, sql_type: str = "string") -> F.Column:
+        return F.expr(f"try_variant_get({document}, '$.{path}', '{sql_type}')")
+
+    unit = F.create_map(*[F.lit(x) for u in CYCLE_UNITS for x in (u, UNIT_SECONDS[u])])
+    # Cycles beyond the range of INT times all hold the same records.
+    size = F.least(F.least(member("e", "cycle_type[1]", "bigint"), F.lit(2**33)) * unit[member("e", "cycle_type[0]")], F.lit(2**33))
+    reason = F.when(
+        F.col("reason") == "unsupported_type", F.concat(F.lit("unsupported type: "), F.coalesce(member("e", "type"), F.lit("NULL")))
+    ).otherwise(F.translate("reason", "_", " "))
+    return checked_executors(rules).select(
+        "rule_id",
+        member("e", "id", "int").alias("executor_id"),
+        member("rule", "app_ids", "array<int>").alias("app_ids"),
+        member("rule", "log_name").alias("log_name"),
+        F.coalesce(member("e", "group_field", "array<string>"), F.array().cast("array<string>")).alias("group_field"),
+        member("e", "calculate_field").alias("calculate_field"),
+        F.when(F.col("reason").isNull(), size).alias("size"),
+        member("e", "result_field_name").alias("result_name"),
+        member("e", "store.target_db_name").alias("target_db"),
+        member("e", "store.target_table_name").alias("target_table"),
+        F.to_json(F.struct("e", member("rule", "app_ids", "variant").alias("app_ids"), member("rule", "log_name", "variant").alias("log_name"))).alias("settings"),
+        reason.alias("reason"),
+    )
+
+
+def rejected_executors(rules: DataFrame) -> DataFrame:
+    """Executors of enabled rules that cannot run, with the reason."""
+    return executor_table(rules).filter(F.col("reason").isNotNull() & (F.col("reason") != "disabled")).select(
+        "rule_id", "executor_id", "reason"
+    )
+
+
+def executor_problems(rules: DataFrame) -> DataFrame:
+    """``rule_id, executor_id, target_table, reason`` of each executor that cannot run."""
+    return checked_executors(rules).filter("reason IS NOT NULL").select(
         "rule_id",
         F.expr("try_variant_get(e, '$.id', 'int')").alias("executor_id"),
         F.expr("try_variant_get(e, '$.store.target_table_name', 'string')").alias("target_table"),
-        F.expr(reason).alias("reason"),
-    ).filter("reason IS NOT NULL")
+        "reason",
+    )
 
 
 def rejected_rule_executors(spark: SparkSession, base: str) -> DataFrame:
@@ -146,7 +152,7 @@ def accepted_plan(rules: DataFrame) -> Plan:
     ex = executor_table(rules).filter(F.col("reason").isNull())
     rows = ex.select("app_ids", "log_name", "group_field", "calculate_field").collect()
     topics = sorted({f"applog.{a}.{r['log_name']}" for r in rows for a in (r["app_ids"] or []) if a is not None})
-    names = sorted({f for r in rows for f in (r["group_field"] or []) if f is not None} | {r["calculate_field"] for r in rows})
+    names = sorted({f for r in rows for f in (r["group_field"] or []) if f is not None} | {r["calculate_field"] for r in rows} - {None})
     per_topic = ex.select("*", F.explode(F.array_distinct("app_ids")).alias("_app")).select(
         F.concat(F.lit("applog."), F.col("_app").cast("string"), F.lit("."), F.col("log_name")).alias("topic"),
         "rule_id", "executor_id", "group_field", "calculate_field", "size", "result_name", "target_db", "target_table",
@@ -154,29 +160,31 @@ def accepted_plan(rules: DataFrame) -> Plan:
     return Plan(per_topic, topics, names)
 
 
+def rule_records(records: DataFrame, topics: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """``topic, ingest_ts, mtime, logs`` of the topics' usable records; ``logs`` maps the given names to texts.
+
+    Names are looked up exactly, so a rule may use fields that differ in case only.
+    """
+    env = F.from_json(one_value(F.col("value")), f"logs map<string,string>, {CORRUPT} string", JSON_OPTIONS)
+    parsed = records.filter(F.col("topic").isin(*topics)).select("topic", "ingest_ts", F.inline(F.array(F.struct(env.alias("p")))))
+    mtime = int_from_text(F.try_element_at("p.logs", F.lit("mtime")))
+    return parsed.filter(F.col(f"p.{CORRUPT}").isNull() & F.col("p.logs").isNotNull()).select(
+        "topic", "ingest_ts", mtime.alias("mtime"), F.map_filter("p.logs", lambda name, _: name.isin(*names)).alias("logs")
+    ).filter("mtime IS NOT NULL")
+
+
 def counted_rows(rules: DataFrame, records: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Per executor, group values and cycle window: records whose calculate field is present and not null."""
     plan = accepted_plan(rules)
-    fields_schema = T.StructType([T.StructField(n, T.StringType()) for n in [*plan.field_names, "mtime"] if n != "mtime"]
-                                 + [T.StructField("mtime", T.StringType())])
-    schema = T.StructType(
-        [T.StructField("logs", fields_schema), T.StructField(CORRUPT, T.StringType())]
-    )
-    env = F.from_json(one_value(F.col("value")), schema, JSON_OPTIONS)
-    src = records.filter(F.col("topic").isin(*plan.topics)) if plan.topics else records.limit(0)
-    parsed = src.select("topic", F.inline(F.array(F.struct(env.alias("p")))))
-    ok = parsed.filter(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.logs").isNotNull())
-    mtime = int_from_text(F.col("p.logs.mtime"))
-    fmap = F.create_map(*[x for n in plan.field_names for x in (F.lit(n), F.col("p.logs")[n])])
-    timed = ok.select("topic", mtime.alias("mtime"), fmap.alias("_f")).filter(F.col("mtime").isNotNull())
+    timed = rule_records(records, plan.topics, plan.field_names)
     joined = timed.join(plan.executors, "topic")
     off = zone_offset_seconds(zone)
     t = F.col("mtime").cast("bigint")
     w = F.greatest(t - F.pmod(t + F.lit(off), F.col("size")), F.lit(INT_MIN)).cast("int")
     rows = joined.select(
         "rule_id", "executor_id", "target_db", "target_table", "result_name",
-        F.transform("group_field", lambda g: F.element_at(F.col("_f"), g)).alias("group_values"),
-        F.element_at(F.col("_f"), F.col("calculate_field")).alias("_calc"),
+        F.transform("group_field", lambda g: F.try_element_at("logs", g)).alias("group_values"),
+        F.try_element_at("logs", F.col("calculate_field")).alias("_calc"),
         w.alias("w"),
     )
     counts = rows.groupBy("rule_id", "executor_id", "target_db", "target_table", "result_name", "group_values", "w").agg(

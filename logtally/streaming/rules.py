@@ -3,7 +3,8 @@
 All queries read one shared source definition.  A target keeps one row per
 group (the newest window) or, for groupless executors, one row per window, and
 several executors may write to it.  A checkpoint belongs to an executor with its
-settings: when a rule changes, only the executors it changes start afresh, and
+settings.  When the rule set changes, executors that stay the same resume from their
+checkpoints, changed and new ones start with empty state, those that are gone stop, and
 the targets keep their rows.
 """
 
@@ -11,17 +12,17 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ..config import checkpoint_root
-from ..functions.decode import CORRUPT, JSON_OPTIONS, int_from_text, one_value
-from ..functions.timecols import DEFAULT_ZONE, local_date
+from ..functions.timecols import DEFAULT_ZONE, INT_MIN, local_date
 from ..operators.upsert import keep_latest
-from ..plans.rules import executor_table
+from ..plans.rules import executor_table, rule_records
 from ..sources.logbus import read_record_stream, read_table, table_path
 from .alarms import file_glob, source_tag, window_start_offset
 from .keyed_table import KeyedTable
@@ -33,37 +34,48 @@ STORED_SCHEMA = (
 AT_ONCE = 8
 
 
-def executor_configs(rules: DataFrame) -> list[dict]:
-    """Accepted executors as plain dicts; each becomes a query, so there are as many as one driver can run."""
-    return [r.asDict(recursive=True) for r in executor_table(rules).filter(F.col("reason").isNull()).collect()]
+def window_key() -> Column:
+    """Part of a target's key: without groups every window has a row of its own."""
+    return F.when(F.size("group_values") == 0, F.col("mtime")).otherwise(0)
+
+
+def _canonical(value):
+    """A JSON value with whole numbers written in one way."""
+    if isinstance(value, dict):
+        return {name: _canonical(v) for name, v in value.items()}
+    if isinstance(value, list):
+        return [_canonical(v) for v in value]
+    return int(value) if isinstance(value, float) and value.is_integer() else value
 
 
 def executor_tag(cfg: dict) -> str:
-    """Name of an executor's checkpoint: its ids and a digest of its settings."""
-    digest = hashlib.sha1(json.dumps(cfg, sort_keys=True).encode()).hexdigest()[:12]
-    return f"{cfg['rule_id']}-{cfg['executor_id']}-{digest}"
+    """Name of an executor's checkpoint: its id and a digest of its settings, whatever their layout."""
+    settings = json.dumps(_canonical(json.loads(cfg["settings"])), sort_keys=True)
+    return f"{cfg['executor_id']}-{hashlib.sha1(settings.encode()).hexdigest()[:12]}"
+
+
+def executor_configs(rules: DataFrame) -> dict[str, dict]:
+    """Accepted executors by tag; each becomes a query, so there are as many as one driver can run."""
+    rows = executor_table(rules).filter(F.col("reason").isNull()).collect()
+    return {executor_tag(cfg): cfg for cfg in (r.asDict(recursive=True) for r in rows)}
 
 
 def executor_counts(stream: DataFrame, cfg: dict, zone: str = DEFAULT_ZONE, delay_seconds: int = 0) -> DataFrame:
     """Streaming counts of one executor: ``group_values, w, result``."""
     topics = [f"applog.{a}.{cfg['log_name']}" for a in cfg["app_ids"] or [] if a is not None]
-    names = sorted(set(cfg["group_field"]) | {cfg["calculate_field"]} - {"mtime"})
-    logs = T.StructType([T.StructField(n, T.StringType()) for n in names] + [T.StructField("mtime", T.StringType())])
-    schema = T.StructType([T.StructField("logs", logs), T.StructField(CORRUPT, T.StringType())])
-    env = F.from_json(one_value(F.col("value")), schema, JSON_OPTIONS)
-    src = stream.filter(F.col("topic").isin(*topics))
-    parsed = src.select(F.inline(F.array(F.struct(env.alias("p")))))
-    ok = parsed.filter(F.col("p").isNotNull() & F.col(f"p.{CORRUPT}").isNull() & F.col("p.logs").isNotNull())
-    rows = ok.select(
-        int_from_text(F.col("p.logs.mtime")).alias("mtime"),
-        F.array(*[F.col("p.logs")[g] for g in cfg["group_field"]]).cast("array<string>").alias("group_values"),
-        F.col("p.logs")[cfg["calculate_field"]].alias("_calc"),
-    ).filter(F.col("mtime").isNotNull())
-    timed = rows.withColumn("etime", F.timestamp_seconds("mtime")).withWatermark("etime", f"{delay_seconds} seconds")
+    groups = [F.try_element_at("logs", F.lit(g)) for g in cfg["group_field"]]
+    rows = rule_records(stream, topics, [n for n in [*cfg["group_field"], cfg["calculate_field"]] if n is not None]).select(
+        F.array(*groups).cast("array<string>").alias("group_values"),
+        F.try_element_at("logs", F.lit(cfg["calculate_field"]).cast("string")).alias("counted"),
+        F.timestamp_seconds("mtime").alias("etime"),
+    )
     size = int(cfg["size"])
     win = F.window("etime", f"{size} seconds", startTime=f"{window_start_offset(size, zone)} seconds")
-    agg = timed.groupBy("group_values", win.alias("win")).agg(F.count("_calc").alias("result"))
-    return agg.select("group_values", F.unix_seconds("win.start").cast("int").alias("w"), "result")
+    agg = rows.withWatermark("etime", f"{delay_seconds} seconds").groupBy("group_values", win.alias("win")).agg(
+        F.count("counted").alias("result")
+    )
+    start = F.greatest(F.unix_seconds("win.start"), F.lit(INT_MIN)).cast("int")
+    return agg.select("group_values", start.alias("w"), "result")
 
 
 def target_name(cfg: dict) -> str:
@@ -73,7 +85,7 @@ def target_name(cfg: dict) -> str:
 def merge_target(old: DataFrame, new: DataFrame) -> DataFrame:
     """Newest window per group, one row per window without groups; the greater executor id wins a tie."""
     rows = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
-    rows = rows.withColumn("_window", F.when(F.size("group_values") == 0, F.col("mtime")).otherwise(0))
+    rows = rows.withColumn("_window", window_key())
     return keep_latest(rows, ["target", "group_values", "_window"], ["mtime", "executor_id", "_new"]).drop("_new", "_window")
 
 
@@ -87,7 +99,7 @@ class TargetSink:
         return batch.filter(~F.exists("group_values", lambda v: v.isNull())).select(
             F.lit(target_name(self.cfg)).alias("target"),
             "group_values",
-            F.lit(self.cfg["result_name"]).alias("result_name"),
+            F.lit(self.cfg["result_name"]).cast("string").alias("result_name"),
             F.col("result").cast("bigint"),
             local_date("w", self.zone).alias("mdate"),
             F.col("w").alias("mtime"),
@@ -99,40 +111,77 @@ class TargetSink:
             self.table.upsert(self.rows(batch))
 
 
-def rule_writers(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str, zone: str = DEFAULT_ZONE):
-    """``(writers, tables)``: a stream writer per accepted executor and the table of each target."""
-    tables: dict[str, tuple[KeyedTable, Lock]] = {}
-    writers = []
-    for cfg in executor_configs(rules):
+@dataclass(frozen=True)
+class RuleChange:
+    """Tags of executors by what a new rule set means for their queries."""
+
+    resume: frozenset[str]
+    start: frozenset[str]
+    stop: frozenset[str]
+
+
+def rule_change(current: DataFrame, following: DataFrame) -> RuleChange:
+    """Compare the executors that can run in two rule sets; equal JSON values are the same settings."""
+    old, new = executor_configs(current).keys(), executor_configs(following).keys()
+    return RuleChange(frozenset(old & new), frozenset(new - old), frozenset(old - new))
+
+
+class RuleStreams:
+    """The queries and targets of a rule set over one source, with all state under ``folder``."""
+
+    def __init__(self, spark: SparkSession, stream: DataFrame, folder: str, zone: str = DEFAULT_ZONE):
+        self.spark, self.stream, self.folder, self.zone = spark, stream, folder, zone
+        self.running: dict[str, StreamingQuery] = {}
+        self.targets: dict[str, tuple[KeyedTable, Lock]] = {}
+
+    def _target(self, cfg: dict) -> tuple[KeyedTable, Lock]:
         name = target_name(cfg)
-        if name not in tables:
-            tables[name] = KeyedTable(spark, f"{folder}/{name}/table", STORED_SCHEMA, merge_target), Lock()
-        writers.append(
-            executor_counts(stream, cfg, zone).writeStream.outputMode("update")
-            .foreachBatch(TargetSink(*tables[name], cfg, zone))
-            .option("checkpointLocation", f"{folder}/{name}/checkpoint-{executor_tag(cfg)}")
+        if name not in self.targets:
+            table = KeyedTable(self.spark, f"{self.folder}/{name}/table", STORED_SCHEMA, merge_target, ["group_values", window_key()])
+            self.targets[name] = table, Lock()
+        return self.targets[name]
+
+    def _writer(self, tag: str, cfg: dict, since: int | None):
+        stream = self.stream if since is None else self.stream.filter(F.col("ingest_ts") >= F.timestamp_seconds(F.lit(since)))
+        return (
+            executor_counts(stream, cfg, self.zone).writeStream.outputMode("update")
+            .foreachBatch(TargetSink(*self._target(cfg), cfg, self.zone))
+            .option("checkpointLocation", f"{self.folder}/{target_name(cfg)}/checkpoint-{tag}")
         )
-    return writers, [table for table, _ in tables.values()]
-
-
-def start_rule_streams(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str,
-                       trigger_seconds: int = 10, zone: str = DEFAULT_ZONE):
-    """Start one lasting query per accepted executor; returns (queries, tables)."""
-    writers, tables = rule_writers(spark, rules, stream, folder, zone)
-    return [w.trigger(processingTime=f"{trigger_seconds} seconds").start() for w in writers], tables
-
-
-def drain_rule_streams(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str,
-                       zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Bring all targets up to date with what the stream holds now, a few executors at a time."""
-    writers, tables = rule_writers(spark, rules, stream, folder, zone)
-    for start in range(0, len(writers), AT_ONCE):
-        for query in [w.trigger(availableNow=True).start() for w in writers[start : start + AT_ONCE]]:
-            query.awaitTermination()
-    out = spark.createDataFrame([], STORED_SCHEMA)
-    for table in tables:
-        out = out.unionByName(table.read())
-    return out.select(*TARGET_COLUMNS)
+
+    def _writers(self, rules: DataFrame, replaced: DataFrame | None, since: int | None) -> dict:
+        """A stream writer per accepted executor; those that ``replaced`` lacks read only what arrives from epoch second ``since`` on."""
+        resumed = rule_change(replaced, rules).resume if replaced is not None else frozenset()
+        return {tag: self._writer(tag, cfg, None if tag in resumed else since) for tag, cfg in executor_configs(rules).items()}
+
+    def switch(self, rules: DataFrame, replaced: DataFrame | None = None, since: int | None = None, trigger_seconds: int = 10) -> None:
+        """Run this rule set from now on: unchanged queries go on, the others stop, new ones start."""
+        writers = self._writers(rules, replaced, since)
+        for tag in self.running.keys() - writers.keys():
+            self.running.pop(tag).stop()
+        for tag in writers.keys() - self.running.keys():
+            self.running[tag] = writers[tag].trigger(processingTime=f"{trigger_seconds} seconds").start()
+
+    def drain(self, rules: DataFrame, replaced: DataFrame | None = None, since: int | None = None) -> None:
+        """Bring the rule set's targets up to date with what the source holds now, a few executors at a time."""
+        writers = [*self._writers(rules, replaced, since).values()]
+        for first in range(0, len(writers), AT_ONCE):
+            for query in [w.trigger(availableNow=True).start() for w in writers[first : first + AT_ONCE]]:
+                query.awaitTermination()
+
+    def rows(self) -> DataFrame:
+        """All rows of every target written by this object."""
+        out = self.spark.createDataFrame([], STORED_SCHEMA)
+        for table, _ in self.targets.values():
+            out = out.unionByName(table.read())
+        return out.select(*TARGET_COLUMNS)
+
+
+def drain_rule_streams(spark: SparkSession, rules: DataFrame, stream: DataFrame, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """The targets of one rule set after it has read what the stream holds now."""
+    streams = RuleStreams(spark, stream, folder, zone)
+    streams.drain(rules)
+    return streams.rows()
 
 
 def rule_count_stream(spark: SparkSession, base: str) -> DataFrame:

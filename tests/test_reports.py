@@ -99,3 +99,18 @@ def test_quarantine_table(spark, scratch):
     records_df(spark, rows).write.parquet(f"{scratch}/log_messages.parquet")
     reasons = {r.kafka_offset: r.reason for r in decoded.log_quarantine(spark, scratch).collect()}
     assert reasons == {0: "empty", 1: "not_json", 2: "not_object", 3: "bad_type", 4: "no_mtime", 6: "not_json"}
+
+
+def test_text_after_the_object_makes_a_record_useless(spark):
+    tails = ["", " \n", "] junk", "} junk", ", {}", "]", '}, "v": 1', ' {"logs":{}}', "x"]
+    rows = [("applog.1.ban_log", '{"logs":{"mtime":5,"ban_key":"[{}]"}}' + tail) for tail in tails]
+    assert {r.kafka_offset for r in decoded.decoded(records_df(spark, rows), "ban_log", "logs.mtime:int").collect()} == {0, 1}
+
+
+def test_daily_totals_keep_other_days(spark, scratch):
+    def day(start, n):
+        return errors.daily_totals(decoded.decode_errors(records_df(spark, [log("applog.1.svc_error", child_app="c", level=1, detail="d", mtime=start + i) for i in range(n)])))
+
+    for start, n in ((1772400000, 3), (1772500000, 2), (1772500000, 5)):
+        table = errors.write_daily_summary(spark, day(start, n), "daily_totals_test", f"{scratch}/daily")
+    assert {r.mdate: r.records for r in table.collect()} == {"2026-03-02": 3, "2026-03-03": 5}

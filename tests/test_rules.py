@@ -3,7 +3,8 @@ import os
 
 from logtally.plans.rules import counted_rows, executor_table, flatten_catalog, rejected_executors, rule_counts, target_rows
 from logtally.sources.logbus import read_record_stream
-from logtally.streaming.rules import drain_rule_streams
+from logtally.streaming.replay import rules_rolled_out
+from logtally.streaming.rules import drain_rule_streams, rule_change
 
 from .conftest import records_df
 
@@ -66,3 +67,40 @@ def test_executors_that_share_a_target(spark, scratch):
     assert rows(drain_rule_streams(spark, changed, stream, f"{scratch}/out")) == sorted(
         [("db.t", (), 0, 6), *expected[1:], ("db.t", ("c",), 60, 1)]
     )
+
+
+def test_executors_that_cannot_run_stop_no_other(spark, scratch, data_dir):
+    """Cycles of odd lengths are rejected; fields that differ in case only and event time itself can be groups."""
+    odd = [executor(2) | {"cycle_type": c} for c in (["minute"], [], None, ["minute", "1"], ["week", 1], ["minute", 0])]
+    rules = rule_frame(spark, rule(1, [executor(1, ("mtime", "MTime")), *odd, executor(3, (), table="u") | {"calculate_field": None}]))
+    records = records_df(spark, [error("a", 10), ("applog.1.svc_error", '{"logs":{"detail":1,"mtime":70,"MTime":"x"}}')])
+    counts = sorted((r.executor_id, str(r.group_values), r.result) for r in rule_counts(rules, records).collect())
+    assert counts == [(1, "['10', None]", 1), (1, "['70', 'x']", 1), (3, "[]", 0), (3, "[]", 0)]
+    records.write.parquet(f"{scratch}/in")
+    streamed = drain_rule_streams(spark, rules, read_record_stream(spark, f"{scratch}/in"), f"{scratch}/out").collect()
+    assert sorted((r.target, str(r.group_values), r.result) for r in streamed) == [("db.t", "['70', 'x']", 1), ("db.u", "[]", 0), ("db.u", "[]", 0)]
+    following = spark.read.parquet(f"{data_dir}/sf0.001/alarm_rules_next.parquet")
+    assert rule_counts(following, spark.read.parquet(f"{data_dir}/sf0.001/log_messages.parquet")).count() > 0
+
+
+def test_a_new_rule_set_takes_over(spark):
+    """One executor stays, with its settings laid out differently, one is edited, one is gone, one is new."""
+    def named(number, **changes):
+        return executor(number, (), table=f"t{number}") | changes
+
+    current = rule_frame(spark, rule(1, [named(1), named(2), named(3)]))
+    members = dict(reversed(named(1).items())) | {"cycle_type": ["minute", 1]}
+    following = rule_frame(spark, rule(9, [members]), rule(8, [named(2, cycle_type=["hour", 1]), named(4), named(3, type="sum")]))
+    change = rule_change(current, following)
+    assert [sorted(tag.split("-")[0] for tag in tags) for tags in (change.resume, change.start, change.stop)] == [["1"], ["2", "4"], ["2", "3"]]
+    before, after = [(10, 1), (70, 2), (80, 3)], [(90, 11), (20, 12), (130, 13)]
+    records = records_df(spark, [(*error("a", t), at) for t, at in before + after])
+    rows = sorted((r.target, r.mtime, r.result) for r in rules_rolled_out(spark, records, current, following, 10).collect())
+    assert rows == [
+        # Resumed: the count of 60 goes on; the record of second 20 came after its window had closed.
+        ("db.t1", 0, 1), ("db.t1", 60, 3), ("db.t1", 120, 1),
+        # Edited: the new hour replaces the minute of the same start; other minutes stay.
+        ("db.t2", 0, 3), ("db.t2", 60, 2),
+        ("db.t3", 0, 1), ("db.t3", 60, 2),
+        ("db.t4", 0, 1), ("db.t4", 60, 1), ("db.t4", 120, 1),
+    ]

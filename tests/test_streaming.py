@@ -1,10 +1,10 @@
 """Streaming alarms: early results, late rows, stream equals batch, resume and replay."""
 
+import glob
 import os
 
-from pyspark.sql import functions as F
-
 from logtally.config import BAN_ALARM, APP_ERROR_ALARM
+from logtally.operators.upsert import upsert
 from logtally.plans.alarms import ban_alarm_table
 from logtally.sources.logbus import RECORD_SCHEMA, read_record_stream
 from logtally.streaming.alarms import AlarmSink, alarm_table, run_until_drained, windowed_counts
@@ -68,14 +68,25 @@ def test_stream_equals_batch_and_replay_is_harmless(spark, scratch, data_dir):
     assert sorted(map(tuple, table.read().collect())) == expected
 
 
-def test_keyed_table_versions(spark, scratch):
-    t = KeyedTable(spark, f"{scratch}/kt", "k int, v int", lambda old, new: new.unionByName(old.join(new, "k", "left_anti")))
-    assert t.read().count() == 0
-    for i in range(5):
-        t.upsert(spark.createDataFrame([(1, i), (i + 10, i)], "k int, v int"))
-    assert {(r.k, r.v) for r in t.read().collect()} == {(1, 4), (10, 0), (11, 1), (12, 2), (13, 3), (14, 4)}
-    assert len(t.versions()) == 2
-    assert F is not None
+def test_an_update_rewrites_its_own_buckets_only(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", "k int, v int", lambda old, new: upsert(old, new, ["k"]), ["k"], buckets=8)
+    assert table.read().count() == 0
+    table.seed(spark.createDataFrame([(k, 0) for k in range(100)], "k int, v int"))
+
+    def files():
+        return set(glob.glob(f"{scratch}/t/bucket=*/*.parquet"))
+
+    before = files()
+    change = spark.createDataFrame([(7, 1)], "k int, v int")
+    table.upsert(change)
+    assert (len(before), len(before - files()), len(files() - before)) == (8, 1, 1)
+    expected = {k: int(k == 7) for k in range(100)}
+    for again in (change, change.limit(0)):
+        assert dict(map(tuple, table.read().collect())) == expected
+        table.upsert(again)
+    # Seeding again, as at every start of a job, never undoes an update.
+    table.seed(spark.createDataFrame([(7, 0), (500, 5)], "k int, v int"))
+    assert dict(map(tuple, table.read().collect())) == expected | {500: 5}
 
 
 def test_idle_reset_stream_emits_closed_periods(spark, scratch, data_dir):
