@@ -39,13 +39,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.config import checkpoint_root
-from logtally.llm.tables import read_table
+from logtally.llm.tables import read_table, saved
 from logtally.llm.words import WordRows, chunks, small_batches
 
 END_ID = 1
 SHARD_TOKENS = 1 << 20
-PASSES = 4
-MIN_COUNT = 256
+MIN_COUNT = 16
+#: Words that a worker remembers with their tokens.
+KNOWN_WORDS = 100_000
 CLOSING = ".,;:!?#$%&*"
 VOCABULARY = "word_bpe_49k.json"
 
@@ -73,7 +74,7 @@ class WordTokenizer:
         self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": bytes_only}))
         self.plain.encode_special_tokens = True
         self._forget()
-        self.table = WordRows(self._divide)
+        self.table = WordRows(self._divide, limit=KNOWN_WORDS)
 
     def _forget(self) -> None:
         self.ids = np.empty(0, np.uint32)
@@ -119,15 +120,16 @@ class WordTokenizer:
         return np.split(ids, cuts[:-1])
 
 
-def compress(ids: np.ndarray, first_rule: int, passes: int = PASSES, min_count: int = MIN_COUNT):
+def compress(ids: np.ndarray, first_rule: int, min_count: int = MIN_COUNT):
     """Re-Pair: ``(symbols, rules, spans)`` for a sequence of ids below ``first_rule``.
 
     Each pass replaces all pairs that occur at least ``min_count`` times, from left to
-    right where they overlap; the next pass may pair the new symbols again.
+    right where they overlap; the next pass may pair the new symbols again.  It ends when no
+    pair is that frequent.
     """
     symbols = ids.astype(np.uint32)
     rules = np.empty((0, 2), np.uint32)
-    for _ in range(passes):
+    while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         ordered = np.sort(pairs)
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(pairs) else np.empty(0, int)
@@ -174,6 +176,25 @@ def decompress(
     return ids[start - skipped : stop - skipped]
 
 
+def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``doc_id, ids`` of each row of ``docs`` (``doc_id, text``): token ids in little-endian binary, two or four bytes each."""
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    width = id_width(definition.value)
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = WordTokenizer(definition.value)
+        for batch in small_batches(batches):
+            ids = [i.astype(width).tobytes() for i in tokenizer.encode(batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(encode, "doc_id long, ids binary")
+
+
+def id_width(definition: str) -> str:
+    return "<u2" if max(json.loads(definition)["model"]["vocab"].values()) < 1 << 16 else "<u4"
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID, shard_tokens: int = SHARD_TOKENS
 ) -> None:
@@ -181,13 +202,14 @@ def write_tokens(
 
     NULL and empty texts have the end id only; rows without ``doc_id`` come first and
     repeated rows stay repeated.  A shard ends once it has ``shard_tokens`` tokens; a
-    document is never divided.  An empty table writes no shards.
+    document, however long, is never divided.  Other columns are ignored.  An empty table
+    writes no shards.  Ids are shuffled, not texts.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    first_rule = max(end_id, *json.loads(definition.value)["model"]["vocab"].values()) + 1
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    first_rule, width = max(end_id, *json.loads(definition)["model"]["vocab"].values()) + 1, id_width(definition)
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, shard = WordTokenizer(definition.value), TaskContext.get().partitionId(), 0
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, shard = TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         texts: list[np.ndarray] = []
         size = 0
@@ -202,19 +224,19 @@ def write_tokens(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), types, strict=True)], [*row])
 
         for batch in small_batches(batches):
-            for key, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"].to_pylist()), strict=True):
+            for key, ids in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
                 keys.append(key)
-                texts.append(np.append(ids, np.uint32(end_id)))
-                size += len(ids) + 1
+                texts.append(np.append(np.frombuffer(ids.as_buffer(), width).astype(np.uint32), np.uint32(end_id)))
+                size += len(texts[-1])
                 if size >= shard_tokens:
                     yield packed()
                     keys, texts, size, shard = [], [], 0, shard + 1
         if texts:
             yield packed()
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
+    # Ranges are found in a first pass over the ids, which must not encode the texts again.
+    ordered = saved(encoded(docs, tokenizer_file)).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
+    ordered.mapInArrow(pack, SHARD_SCHEMA).write.parquet(path)
 
 
 def _shard_arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:

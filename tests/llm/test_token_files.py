@@ -34,7 +34,7 @@ def test_round_trip(spark, scratch):
 
 def test_any_range_is_decoded_alone():
     ids = np.random.default_rng(1).choice([3, 4, 5, 6], 5000, p=[0.6, 0.2, 0.1, 0.1]).astype(np.uint32)
-    packed = compress(ids, 10, passes=6, min_count=5)
+    packed = compress(ids, 10, min_count=5)
     assert len(packed[0]) < len(ids) / 2
     assert np.array_equal(decompress(*packed, 10), ids)
     for a, b in [(0, 1), (17, 18), (100, 999), (4990, 6000), (7, 7)]:
@@ -47,3 +47,13 @@ def test_empty_table(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     write_tokens(documents(spark, ["a"]).limit(0), f"{scratch}/none", path)
     assert token_table(spark, f"{scratch}/none").count() == 0
+
+
+def test_repeated_rows_and_missing_ids(spark, scratch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    docs = spark.createDataFrame([(None, "a b"), (None, "c"), (4, "x y z"), (4, "x y z"), (4, "")], "doc_id long, text string")
+    write_tokens(docs, f"{scratch}/tokens", path)
+    rows = token_table(spark, f"{scratch}/tokens").orderBy("start").collect()
+    assert [r["doc_id"] for r in rows] == [None, None, 4, 4, 4]
+    assert sorted(r["n_tokens"] for r in rows) == [1, 2, 3, 4, 4]
+    assert [r["start"] for r in rows] == [*np.cumsum([0] + [r["n_tokens"] for r in rows[:-1]])]
