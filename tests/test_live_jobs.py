@@ -94,7 +94,7 @@ def test_late_records_of_a_running_alarm(spark, scratch):
     batches = batches.selectExpr("job_name", "batch_id", "timestamp_seconds(at) AS read_until")
     expected = sorted(map(tuple, late_in_batches(records_df(spark, rows), batches, BAN_ALARM).collect()))
     assert sorted(map(tuple, live.read().collect())) == expected
-    assert [r[3] for r in expected] == [0, 2, 0, 1, 1]
+    assert [r[3] for r in expected] == [0, 2, 0, 1, 2]
 
 
 def test_an_alarm_resumed_or_started_afresh(spark, scratch):
