@@ -38,7 +38,6 @@ def brute_force(rows, first, least, held=100):
 
 def test_equals_the_definition(spark, monkeypatch):
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 2000)
-    monkeypatch.setattr(phrases, "BITMAP_BITS", 16)
     rng = random.Random(3)
     words = ["a", "B", "new", "york", "city", "É", "é", "x\x00y", "\x1f", "sun", "　", "rise"]
     rows = []
