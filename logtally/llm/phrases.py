@@ -9,8 +9,9 @@ that is everywhere takes no more room in a task than any other.
 
 The empty prefix comes first and counts single words.  A phrase can only be frequent if
 both runs that are one word shorter are, so each length is counted where a bitmap of the
-frequent runs of the last length allows it.  The bitmap has a fixed size.  A bit shared by
-two runs costs some needless counting and changes no result.
+frequent runs of the last length allows it.  Pairs, by far the most numerous, are first
+counted by a short digest, and only those spelled out that can be frequent.  Bitmaps have
+a fixed size.  A bit shared by two runs costs some needless counting and changes no result.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ UNKNOWN = "und"
 KNOWN_WORDS = 100_000
 CHUNK_BYTES = 4 << 20
 BITMAP_BITS = 26
+KEY_BITS = 32
 ROW_BITS = 15
 
 #: No UTF-8 text holds this byte, which stands for the end of a piece.
@@ -54,32 +56,66 @@ def _folded(total: np.ndarray, digests: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> np.uint64(29)
 
 
-def _bits(runs: np.ndarray) -> np.ndarray:
-    return (runs * _MIX >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+def _bits(runs: np.ndarray, width: int = BITMAP_BITS) -> np.ndarray:
+    return (runs * _MIX >> np.uint64(64 - width)).astype(np.int64)
+
+
+def _marked(bitmap: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    bits = _bits(runs)
+    return bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1
 
 
 class Stripes:
-    """Counts what follows each run of ``length`` words; ``frequent`` is a bitmap of the runs that matter."""
+    """Counts what follows each run of ``length`` words.
 
-    def __init__(self, length: int, frequent: np.ndarray | None):
-        self.length, self.frequent = length, frequent
+    ``frequent`` is a bitmap of the runs that matter, ``longer`` one of those with the next word, if known.
+    """
+
+    def __init__(self, length: int, frequent: np.ndarray | None, longer: np.ndarray | None = None):
+        self.length, self.frequent, self.longer = length, frequent, longer
         self.table = WordRows(_digest, limit=KNOWN_WORDS)
 
-    def count(self, langs: list[str], texts: list[bytes | None]) -> pa.RecordBatch:
-        """``lang, prefix, next, n`` over the texts; the entry with an empty next word counts the prefix itself."""
+    def _words(self, langs: list[str], texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number, piece and language of every word, and the names of the languages."""
         codes, counts = self.table.lookup((t or b"").translate(_FOLD).replace(END, b" \xff ").split() + [END] for t in texts)
         names, lang = np.unique(np.array(langs, dtype=object), return_inverse=True)
+        ends = codes == self.table.numbers[END]
+        return codes[~ends].astype(np.int64), np.cumsum(ends)[~ends], np.repeat(lang, counts)[~ends], names
+
+    @staticmethod
+    def _digests(names: np.ndarray) -> np.ndarray:
+        return _digest([n.encode() for n in names])
+
+    def _runs(self, codes: np.ndarray, lang: np.ndarray, digests: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+        """Digest of the ``length`` words from each place."""
+        run = digests[lang[at]]
+        for step in range(length):
+            run = _folded(run, self.table.rows[codes[at + step]])
+        return run
+
+    def count_digests(self, langs: list[str], texts: list[bytes | None]) -> pa.RecordBatch:
+        """``key, n`` of the runs with their next word, by a digest of 32 bits."""
+        codes, piece, lang, names = self._words(langs, texts)
+        digests = self._digests(names)
+        at = self._starts(codes, piece, lang, digests)
+        at = at[self._goes_on(at, at + self.length, piece)]
+        keys, n = np.unique(_bits(self._runs(codes, lang, digests, at, self.length + 1), KEY_BITS), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n, pa.int64())], ["key", "n"])
+
+    def count(self, langs: list[str], texts: list[bytes | None]) -> pa.RecordBatch:
+        """``lang, prefix, next, n`` over the texts; the entry with an empty next word counts the prefix itself."""
+        codes, piece, lang, names = self._words(langs, texts)
         words = [*self.table.numbers]
-        piece = np.cumsum(codes == self.table.numbers[END])
-        kept = codes != self.table.numbers[END]
-        codes, piece, lang = codes[kept].astype(np.int64), piece[kept], np.repeat(lang, counts)[kept]
-        at = self._starts(codes, piece, lang, _digest([n.encode() for n in names]))
+        digests = self._digests(names)
+        at = self._starts(codes, piece, lang, digests)
         run = lang[at]
         for step in range(self.length):
             run = np.unique(run, return_inverse=True)[1] << 32 | codes[at + step]
         prefixes, first, run, totals = np.unique(run, return_index=True, return_inverse=True, return_counts=True)
         after = at + self.length
         follows = np.flatnonzero(self._goes_on(at, after, piece))
+        if self.longer is not None:
+            follows = follows[_marked(self.longer, self._runs(codes, lang, digests, at[follows], self.length + 1))]
         _, pair, n = np.unique(run[follows] << 32 | codes[after[follows]], return_index=True, return_counts=True)
         pair = follows[pair]
         rows = at[np.concatenate([first, pair])]
@@ -96,17 +132,13 @@ class Stripes:
             ["lang", "prefix", "next", "n"],
         )
 
-    def _starts(self, codes: np.ndarray, piece: np.ndarray, lang: np.ndarray, names: np.ndarray) -> np.ndarray:
+    def _starts(self, codes: np.ndarray, piece: np.ndarray, lang: np.ndarray, digests: np.ndarray) -> np.ndarray:
         """Where runs begin that lie in one piece and can be frequent."""
         if not self.length:
             return np.arange(len(codes))
         last = max(0, len(codes) - self.length + 1)
         at = np.flatnonzero(piece[:last] == piece[self.length - 1 :][:last])
-        run = names[lang[at]]
-        for step in range(self.length):
-            run = _folded(run, self.table.rows[codes[at + step]])
-        bits = _bits(run)
-        return at[self.frequent[bits >> 3] >> (bits & 7).astype(np.uint8) & 1 == 1]
+        return at[_marked(self.frequent, self._runs(codes, lang, digests, at, self.length))]
 
     def _goes_on(self, at: np.ndarray, after: np.ndarray, piece: np.ndarray) -> np.ndarray:
         """Whether the word after each run is in its piece and ends another run that can be frequent."""
@@ -116,45 +148,67 @@ class Stripes:
         return (after < len(piece)) & inside & (np.append(at[1:], -1) == at + 1)
 
 
-def stripes(docs: DataFrame, length: int, frequent: np.ndarray | None) -> DataFrame:
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[str], list[bytes | None]]]:
+    """Languages and texts, some megabytes at a time."""
+    langs, texts, size = [], [], 0
+    for batch in batches:
+        for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+            langs.append(lang)
+            texts.append(text)
+            size += len(text or b"")
+            if size >= CHUNK_BYTES:
+                yield langs, texts
+                langs, texts, size = [], [], 0
+    if texts:
+        yield langs, texts
+
+
+def stripes(docs: DataFrame, length: int, frequent: np.ndarray | None, longer: np.ndarray | None = None) -> DataFrame:
     """Merged stripes of all runs of ``length`` words in ``docs`` (``lang, text`` in binary)."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, longer))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, langs, texts, size = Stripes(length, shared.value), [], [], 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                langs.append(lang)
-                texts.append(text)
-                size += len(text or b"")
-                if size >= CHUNK_BYTES:
-                    yield local.count(langs, texts)
-                    langs, texts, size = [], [], 0
-        if texts:
+        local = Stripes(length, *shared.value)
+        for langs, texts in _chunks(batches):
             yield local.count(langs, texts)
 
     return docs.mapInArrow(count, "lang string, prefix string, next string, n long").groupBy("lang", "prefix", "next").agg(F.sum("n").alias("n"))
 
 
-def bitmap(runs: DataFrame) -> np.ndarray:
-    """Bitmap of runs of words (``lang, phrase``); its size does not depend on their number."""
+def _bitmap(bits: DataFrame) -> np.ndarray:
+    """The numbers ``bit`` as one bitmap, whose size does not depend on how many there are."""
+    row = F.shiftright("bit", ROW_BITS)
+    rows = bits.groupBy(row.alias("row")).agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND((1 << ROW_BITS) - 1)).alias("bits"))
+    whole = np.zeros((1 << (BITMAP_BITS - ROW_BITS), 1 << (ROW_BITS - 3)), np.uint8)
+    for found in rows.toLocalIterator():
+        whole[found["row"]] = np.frombuffer(found["bits"], np.uint8)
+    return whole.ravel()
+
+
+def frequent_runs(runs: DataFrame) -> np.ndarray:
+    """Bitmap of runs of words (``lang, phrase``)."""
 
     def places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total = _digest([lang.encode() for lang in batch["lang"].to_pylist()])
-            words = [p.encode().split(b" ") for p in batch["phrase"].to_pylist()]
-            for step in zip(*words, strict=True):
+            for step in zip(*(p.encode().split(b" ") for p in batch["phrase"].to_pylist()), strict=True):
                 total = _folded(total, _digest([*step]))
             yield pa.RecordBatch.from_arrays([pa.array(_bits(total))], ["bit"])
 
-    row = F.shiftright("bit", ROW_BITS)
-    rows = runs.select("lang", "phrase").mapInArrow(places, "bit long").groupBy(row.alias("row")).agg(
-        F.bitmap_construct_agg(F.col("bit").bitwiseAND((1 << ROW_BITS) - 1)).alias("bits")
-    )
-    whole = np.zeros((1 << (BITMAP_BITS - ROW_BITS), 1 << (ROW_BITS - 3)), np.uint8)
-    for found in rows.toLocalIterator():
-        whole[found["row"]] = np.frombuffer(found["bits"], np.uint8)
-    return whole.ravel()
+    return _bitmap(runs.select("lang", "phrase").mapInArrow(places, "bit long"))
+
+
+def possible_pairs(docs: DataFrame, frequent: np.ndarray, min_count: int) -> np.ndarray:
+    """Bitmap of pairs of frequent words that may occur ``min_count`` times."""
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        local = Stripes(1, shared.value)
+        for langs, texts in _chunks(batches):
+            yield local.count_digests(langs, texts)
+
+    often = docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+    return _bitmap(often.select(F.shiftright("key", KEY_BITS - BITMAP_BITS).alias("bit")))
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
@@ -165,10 +219,10 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, most_words: int =
     rows = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string").cast("binary").alias("text"))
     levels, frequent = [], None
     for length in range(most_words):
-        merged = stripes(rows, length, frequent)
+        merged = stripes(rows, length, frequent, possible_pairs(rows, frequent, min_count) if length == 1 else None)
         levels.append(saved(merged.filter((F.col("n") >= min_count) | (F.concat("prefix", "next") == ""))))
         if length + 1 < most_words:
-            frequent = bitmap(levels[-1].filter("next <> ''").select("lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase")))
+            frequent = frequent_runs(levels[-1].filter("next <> ''").select("lang", F.ltrim(F.concat_ws(" ", "prefix", "next")).alias("phrase")))
     return reduce(DataFrame.unionAll, levels)
 
 

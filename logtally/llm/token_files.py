@@ -1,7 +1,7 @@
 """Token ids of a corpus in grammar-compressed shards with random access.
 
-Documents are tokenised, sorted by id and cut into shards of about a million
-tokens.  Inside a shard, pairs of neighbouring ids that occur often are replaced by
+Documents are tokenised, sorted by id and cut into shards of about half a
+million tokens.  Inside a shard, pairs of neighbouring ids that occur often are replaced by
 new symbols, again and again (Re-Pair), which leaves a short sequence and a list of
 rules.  A shard also keeps the number of tokens behind every symbol, so any token
 range is decoded without expanding what comes before it.
@@ -43,10 +43,12 @@ from logtally.llm.tables import read_table, saved
 from logtally.llm.words import WordRows, chunks, small_batches
 
 END_ID = 1
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1 << 19
 MIN_COUNT = 16
 #: Words that a worker remembers with their tokens.
 KNOWN_WORDS = 100_000
+#: Words given to the tokenizer at once; it keeps much more than ids for each of them.
+ENCODED_WORDS = 4096
 CLOSING = ".,;:!?#$%&*"
 VOCABULARY = "word_bpe_49k.json"
 
@@ -65,6 +67,8 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and threads of the library would each keep memory of their own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.full = Tokenizer.from_str(definition)
@@ -91,8 +95,10 @@ class WordTokenizer:
             (self.plain, low, np.flatnonzero(plain).tolist()),
             (self.full, words, np.flatnonzero(~plain).tolist()),
         ):
-            for i, got in zip(at, tokenizer.encode_batch_fast([texts[i] for i in at], add_special_tokens=False), strict=True):
-                ids[i] = got.ids
+            for start in range(0, len(at), ENCODED_WORDS):
+                some = at[start : start + ENCODED_WORDS]
+                for i, got in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False), strict=True):
+                    ids[i] = got.ids
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         starts = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])

@@ -29,7 +29,21 @@ def test_site_style_tree_finds_unmarked_layout(spark):
 
 
 def test_broken_markup():
-    assert page_blocks("a < b <p") == [("", 0.5, "a < b")]
+    assert page_blocks("a < b <p") == [(0, 0.5, "a < b")]
     assert page_blocks("<script>x") == []
-    assert page_blocks('<div title="open>text</div>') == [("", 0.5, "text")]
+    assert page_blocks('<div title="open>text</div>') == [(0, 0.5, "text")]
     assert len(page_blocks("<div>" * 3000 + "deep")) == 1
+    assert [b[2] for b in page_blocks("<div class='x'>" * 50_000 + "deep" + "<p>" + "long " * 200_000)] == ["deep", "long " * 199_999 + "long"]
+
+
+def test_names_and_repeated_blocks_inside_articles(spark):
+    """A wrapper that has a sidebar is no sidebar; what every article repeats is no article."""
+    def page(i):
+        return (f'<body><div class="content has-sidebar"><article class="post no-comments"><h1>{prose(i, 4)}</h1><p>{prose(900 + i, 30)}</p>'
+                f'<p>Subscribe to our letter</p></article><div class="sidebar">{prose(i // 2, 5)}</div></div>')
+
+    rows = [(i, f"https://d.example/{i}", page(i)) for i in range(30)] + [(i, f"https://e.example/{i}", page(i)) for i in range(40, 43)]
+    texts = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(texts[i] == f"{prose(i, 4)}\n{prose(900 + i, 30)}" for i in range(30))
+    # Three pages are too few to overrule that the block stands in an article.
+    assert all(texts[i] == f"{prose(i, 4)}\n{prose(900 + i, 30)}\nSubscribe to our letter" for i in range(40, 43))
