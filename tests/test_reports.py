@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 
 from logtally.config import BAN_ALARM
-from logtally.plans import decoded, errors, players
+from logtally.plans import decoded, errors, players, risk
 from logtally.plans.alarms import alarm_messages, job_records
 from logtally.streaming.jdbc_table import merge_statement
 
@@ -114,3 +114,21 @@ def test_daily_totals_keep_other_days(spark, scratch):
     for start, n in ((1772400000, 3), (1772500000, 2), (1772500000, 5)):
         table = errors.write_daily_summary(spark, day(start, n), "daily_totals_test", f"{scratch}/daily")
     assert {r.mdate: r.records for r in table.collect()} == {"2026-03-02": 3, "2026-03-03": 5}
+
+
+def test_ban_risk_uses_the_past_only(spark):
+    """Made-up roles: those with failed logins are banned a day later, on both days before the cut."""
+    cut, day, rows = 100 * 86_400, 86_400, []
+    for role in range(120):
+        bad = role % 3 == 0
+        for at in (cut - 4 * day, cut - day) if role < 60 else (cut - day,):
+            rows += [log("applog.1.login_log", role_id=role, mtime=at + i, result="fail" if bad else "ok") for i in range(4)]
+        if bad and role < 60:
+            rows.append(log("applog.1.ban_log", role_id=role, mtime=cut - day - 60))
+    later = [log("applog.1.ban_log", role_id=r, mtime=cut + 5) for r in range(200)]
+    scores = {r.role_id: r.score for r in risk.ban_risks(records_df(spark, rows), cut).collect()}
+    assert scores == {r.role_id: r.score for r in risk.ban_risks(records_df(spark, rows + later), cut).collect()}
+    assert scores.keys() == set(range(120))
+    new = {bad: [scores[r] for r in range(60, 120) if (r % 3 == 0) == bad] for bad in (True, False)}
+    assert min(new[True]) > max(new[False]) and all(0 <= s <= 1 for s in scores.values())
+    assert {r.score for r in risk.ban_risks(records_df(spark, rows[:4]), cut).collect()} == {0.0}
