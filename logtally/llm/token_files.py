@@ -242,7 +242,7 @@ def write_tokens(
 
     # Ranges are found in a first pass over the ids, which must not encode the texts again.
     ordered = saved(encoded(docs, tokenizer_file)).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ordered.mapInArrow(pack, SHARD_SCHEMA).write.parquet(path)
+    ordered.mapInArrow(pack, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def _shard_arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
