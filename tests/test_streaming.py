@@ -23,7 +23,8 @@ def err(mtime):
 
 
 def land(spark, folder, i, mtimes):
-    records_df(spark, [(TOPIC, err(m), 1_700_000_000 + i) for m in mtimes]).write.mode("append").parquet(
+    # One file, so that the running query sees all of it at once.
+    records_df(spark, [(TOPIC, err(m), 1_700_000_000 + i) for m in mtimes]).coalesce(1).write.mode("append").parquet(
         f"{folder}/landing/f{i}"
     )
 
