@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import checkpoint_root
+from ..config import checkpoint_root, session_setting
 from ..functions.timecols import DEFAULT_ZONE, INT_MIN, local_date
 from ..operators.upsert import keep_latest
 from ..plans.rules import executor_table, rule_records
@@ -127,10 +127,13 @@ def rule_change(current: DataFrame, following: DataFrame) -> RuleChange:
 
 
 class RuleStreams:
-    """The queries and targets of a rule set over one source, with all state under ``folder``."""
+    """The queries and targets of a rule set over one source, with all state under ``folder``.
 
-    def __init__(self, spark: SparkSession, stream: DataFrame, folder: str, zone: str = DEFAULT_ZONE):
-        self.spark, self.stream, self.folder, self.zone = spark, stream, folder, zone
+    Each query keeps its counts in ``partitions`` parts, a number that its checkpoint fixes.
+    """
+
+    def __init__(self, spark: SparkSession, stream: DataFrame, folder: str, zone: str = DEFAULT_ZONE, partitions: int = 16):
+        self.spark, self.stream, self.folder, self.zone, self.partitions = spark, stream, folder, zone, partitions
         self.running: dict[str, StreamingQuery] = {}
         self.targets: dict[str, tuple[KeyedTable, Lock]] = {}
 
@@ -149,6 +152,10 @@ class RuleStreams:
             .option("checkpointLocation", f"{self.folder}/{target_name(cfg)}/checkpoint-{tag}")
         )
 
+    def _started(self, writer) -> StreamingQuery:
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", str(self.partitions)):
+            return writer.start()
+
     def _writers(self, rules: DataFrame, replaced: DataFrame | None, since: int | None) -> dict:
         """A stream writer per accepted executor; those that ``replaced`` lacks read only what arrives from epoch second ``since`` on."""
         resumed = rule_change(replaced, rules).resume if replaced is not None else frozenset()
@@ -160,13 +167,13 @@ class RuleStreams:
         for tag in self.running.keys() - writers.keys():
             self.running.pop(tag).stop()
         for tag in writers.keys() - self.running.keys():
-            self.running[tag] = writers[tag].trigger(processingTime=f"{trigger_seconds} seconds").start()
+            self.running[tag] = self._started(writers[tag].trigger(processingTime=f"{trigger_seconds} seconds"))
 
     def drain(self, rules: DataFrame, replaced: DataFrame | None = None, since: int | None = None) -> None:
         """Bring the rule set's targets up to date with what the source holds now, a few executors at a time."""
         writers = [*self._writers(rules, replaced, since).values()]
         for first in range(0, len(writers), AT_ONCE):
-            for query in [w.trigger(availableNow=True).start() for w in writers[first : first + AT_ONCE]]:
+            for query in [self._started(w.trigger(availableNow=True)) for w in writers[first : first + AT_ONCE]]:
                 query.awaitTermination()
 
     def rows(self) -> DataFrame:
