@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import JOBS, AlarmJob
+from ..functions.timecols import window_bounds
 from ..sources.logbus import read_records, read_table
 from .alarms import job_records
 
@@ -29,7 +30,7 @@ def late_in_batches(records: DataFrame, batches: DataFrame, job: AlarmJob) -> Da
     # What arrived before the first batch ended counts as arriving when it ended.
     arrived = F.greatest(F.unix_micros("ingest_ts"), F.lit(first))
     timed = job_records(records, job).select("mtime", arrived.alias("at"))
-    end = (F.floor(F.col("mtime") / job.window_seconds) + 1) * job.window_seconds
+    _, end = window_bounds("mtime", job.window_seconds, job.zone)
     spans = own.withColumn("after", F.coalesce("after", F.col("until") - 1)).withColumn(
         "hour", F.explode(F.expr(f"sequence((after + 1) div {HOUR}, greatest(after + 1, until) div {HOUR})"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import AlarmJob
+from ..functions.timecols import window_bounds
 from ..operators.upsert import upsert
 from ..plans.alarms import job_records
 from .keyed_table import KeyedTable
@@ -28,8 +29,7 @@ class LateRecords:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self.table.read().filter(F.col("batch_id") < batch_id)
         watermark = earlier.agg(F.max("newest")).first()[0]
-        size = self.job.window_seconds
-        end = (F.floor(F.col("mtime") / size) + 1) * size
+        _, end = window_bounds("mtime", self.job.window_seconds, self.job.zone)
         limit = F.lit(watermark).cast("int")
         late = F.count_if(end <= limit - self.job.watermark_delay_seconds)
         counts = batch.agg(F.count("*").alias("records"), late.alias("dropped"), F.max("mtime").alias("newest"))
