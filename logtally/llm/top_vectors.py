@@ -6,6 +6,9 @@ a sum of components times query values, so it is built for all rows of a block a
 by adding bitmaps with binary carry logic.  The best rows are then read off from the
 most significant digit of the scores downward; rows that are still equal after the last
 digit are taken in order of their ids.  Nothing is estimated.
+
+Vectors are compared with those of their own length.  Bitmaps add numbers of any size, so
+components may be large; a score beyond 64 bits is returned as the nearest 64-bit number.
 """
 
 from __future__ import annotations
@@ -22,24 +25,24 @@ from logtally.llm.tables import read_table, saved
 SCALE = 256
 BLOCK_ROWS = 8192
 QUERY_GROUP = 64
+LARGEST = 2**61  # greatest component, so that the difference of two fits 64 bits
 ONES = np.uint64(2**64 - 1)
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
-    """``vec_id, v``: components times ``scale``, rounded down.
+    """``vec_id, v``: components times ``scale``, rounded down, and at most ``LARGEST`` in size.
 
-    Vectors that are NULL, empty or have a NULL or non-finite component are left out, as
-    are those whose length is not the commonest one.  Of rows with the same ``vec_id``
-    the smallest vector counts.
+    Vectors that are NULL, empty or have a NULL or non-finite component are left out.  Of
+    rows with the same ``vec_id`` the smallest vector counts.
     """
     finite = "embedding IS NOT NULL AND size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
     rows = vectors.filter(F.col("vec_id").isNotNull() & F.expr(finite)).select(
         F.col("vec_id").cast("long").alias("vec_id"),
-        F.expr(f"transform(embedding, x -> CAST(floor({scale} * CAST(x AS DOUBLE)) AS INT))").alias("v"),
+        F.expr(
+            f"transform(embedding, x -> CAST(floor(greatest(-{LARGEST}D, least({LARGEST}D, {scale} * CAST(x AS DOUBLE)))) AS BIGINT))"
+        ).alias("v"),
     )
-    rows = saved(rows.groupBy("vec_id").agg(F.min("v").alias("v")))
-    usual = rows.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    return rows.filter(F.size("v") == (usual[0]["n"] if usual else 0))
+    return saved(rows.groupBy("vec_id").agg(F.min("v").alias("v")))
 
 
 class BitSlices:
@@ -63,8 +66,8 @@ class BitSlices:
         A negative query value adds the complement of the component, so there is nothing to subtract.
         """
         size = np.abs(queries)
-        reach = (size * ((1 << np.array(self.widths, dtype=np.int64)) - 1)).sum(axis=1).max()
-        total = [np.zeros((len(queries), self.slices.shape[1]), np.uint64) for _ in range(int(reach).bit_length())]
+        reach = int((size.astype(object) @ np.array([(1 << w) - 1 for w in self.widths], dtype=object)).max())
+        total = [np.zeros((len(queries), self.slices.shape[1]), np.uint64) for _ in range(reach.bit_length())]
         first = 0
         for j, width in enumerate(self.widths):
             flip = np.where(queries[:, j] < 0, ONES, np.uint64(0))[:, None]
@@ -103,31 +106,40 @@ class BitSlices:
             open_ = np.where(count > k, high, np.where(count == k, np.uint64(0), open_ & ~digit))
         digit_of = np.repeat(np.arange(len(self.widths)), self.widths)
         place = np.concatenate([np.arange(w) for w in self.widths]) if len(digit_of) else np.empty(0, np.int64)
+        # Python's integers take over where a sum could leave 64 bits.
+        largest = max(int(np.abs(self.low).max()), 1 << max(self.widths)) * int(np.abs(queries).max())
+        kind = np.int64 if largest * 2 * len(self.widths) < 2**63 else object
+        low = self.low.astype(kind)
         for i, query in enumerate(queries):
             rows = np.flatnonzero(np.unpackbits(sure[i].view(np.uint8), bitorder="little"))
             if len(rows) < k:
                 ties = np.flatnonzero(np.unpackbits(open_[i].view(np.uint8), bitorder="little"))
                 rows = np.concatenate([rows, ties[: k - len(rows)]])
-            bits = (self.slices[:, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(np.int64)
-            yield rows, query @ self.low + (query[digit_of] << place) @ bits
+            bits = (self.slices[:, rows >> 6] >> (rows & 63).astype(np.uint64) & np.uint64(1)).astype(kind)
+            query = query.astype(kind)
+            scores = query @ low + (query[digit_of] << place.astype(kind)) @ bits
+            yield rows, scores if kind is np.int64 else np.clip(scores, -(2**63), 2**63 - 1).astype(np.int64)
 
 
 def top_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors with the greatest inner product for each query.
 
-    Both tables have ``vec_id, v`` with integer vectors of one length.  A query's own id
-    is no candidate; ties go to the smaller id; with fewer candidates all are returned.
+    Both tables have ``vec_id, v`` with integer vectors; only vectors of a query's length are
+    its candidates, its own id is none.  Ties go to the smaller id; with fewer candidates
+    all are returned.
     """
     blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     groups = max(1, -(-queries.count() // QUERY_GROUP))
-    index = vectors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(
+    # Blocks are numbered length by length.
+    first = F.size("v").cast("long") * blocks
+    index = vectors.groupBy((first + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("vec_id", "v"))).alias("rows")
     )
-    asked = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).agg(
+    asked = queries.groupBy(first.alias("first"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "v")).alias("queries")
     )
     # Every group of queries visits every block; the queries travel, the larger index does not.
-    pairs = asked.select("queries", F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block")).join(index, "block")
+    pairs = asked.select("queries", F.explode(F.expr(f"sequence(first, first + {blocks - 1}L)")).alias("block")).join(index, "block")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = None
