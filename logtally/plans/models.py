@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..config import APP_ERROR_ALARM
 from ..functions.timecols import DEFAULT_ZONE, local_epoch, local_midnight_epoch, window_start
 from ..sources.logbus import read_records, read_table
-from .alarms import job_records
+from .alarms import error_minute_rows, job_records
 from .decoded import decode_errors
 
 KEY5 = ["related_app_id", "child_app", "summary", "level", "ip"]
@@ -140,3 +140,36 @@ def hourly_forecast(err: DataFrame, zone: str = DEFAULT_ZONE, days: int = 7, rec
 
 def error_count_forecast(spark: SparkSession, base: str) -> DataFrame:
     return hourly_forecast(decode_errors(read_records(spark, base)))
+
+
+def tuned_thresholds(minutes: DataFrame, feedback: DataFrame) -> DataFrame:
+    """Per child app the errors per minute from which an alarm agrees best (by F1) with past verdicts.
+
+    ``minutes`` are the error alarm's per-minute rows; a judged minute without one counts as
+    0.  Only counts that occur can be the greatest best threshold, so verdicts are summed by
+    count first and then from the highest count downward.  Apps without a caught incident
+    have no threshold.
+    """
+    verdicts = latest_labels(feedback).join(minutes.select(*KEY5, "mtime", F.col("cnt").cast("bigint").alias("n")), [*KEY5, "mtime"], "left")
+    incident = F.coalesce(F.col("label") == 1, F.lit(False))
+    by_count = verdicts.groupBy("child_app", F.coalesce("n", F.lit(0)).alias("n")).agg(
+        F.count_if(incident).alias("incidents"), F.count_if(~incident).alias("noise")
+    )
+    app = Window.partitionBy("child_app")
+    flagged = by_count.select(
+        "child_app", "n",
+        *(F.sum(c).over(app).alias(c) for c in ("incidents", "noise")),
+        F.sum("incidents").over(app.orderBy(F.desc("n"))).alias("caught"),
+        F.sum("noise").over(app.orderBy(F.desc("n"))).alias("false_alarms"),
+    )
+    f1 = 2 * F.col("caught") / (F.col("caught") + F.col("false_alarms") + F.col("incidents"))
+    useful = (F.col("n") >= 1) & (F.col("caught") > 0)
+    best = F.max(F.when(useful, F.struct(f1.alias("f1"), F.col("n").alias("threshold"), "caught", "false_alarms")))
+    return flagged.groupBy("child_app", "incidents", "noise").agg(best.alias("best")).select(
+        "child_app", "incidents", "noise", "best.threshold",
+        *(F.coalesce(f"best.{c}", F.lit(0)).cast("bigint").alias(c) for c in ("caught", "false_alarms")),
+    )
+
+
+def alarm_threshold_tuning(spark: SparkSession, base: str) -> DataFrame:
+    return tuned_thresholds(error_minute_rows(read_records(spark, base)), read_table(spark, base, "alarm_feedback"))
