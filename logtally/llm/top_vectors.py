@@ -24,7 +24,9 @@ from logtally.llm.tables import read_table, saved
 
 SCALE = 256
 BLOCK_ROWS = 8192
-QUERY_GROUP = 64
+QUERY_GROUP = 1024
+#: Queries whose scores are held at once.
+SCORED = 64
 LARGEST = 2**61  # greatest component, so that the difference of two fits 64 bits
 ONES = np.uint64(2**64 - 1)
 
@@ -132,14 +134,18 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     groups = max(1, -(-queries.count() // QUERY_GROUP))
     # Blocks are numbered length by length.
     first = F.size("v").cast("long") * blocks
-    index = vectors.groupBy((first + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).alias("block")).agg(
+    block = (first + F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).alias("block")
+    # A block is much work however small its bytes are, so blocks are not put together by size.
+    index = vectors.select(block, "vec_id", "v").repartition(2 * blocks, "block").groupBy("block").agg(
         F.sort_array(F.collect_list(F.struct("vec_id", "v"))).alias("rows")
     )
     asked = queries.groupBy(first.alias("first"), F.pmod(F.xxhash64("vec_id"), F.lit(groups)).alias("group")).agg(
         F.collect_list(F.struct("vec_id", "v")).alias("queries")
     )
     # Every group of queries visits every block; the queries travel, the larger index does not.
-    pairs = asked.select("queries", F.explode(F.expr(f"sequence(first, first + {blocks - 1}L)")).alias("block")).join(index, "block")
+    # Their copies outgrow the table they come from, by whose size Spark would choose to broadcast them.
+    visits = asked.select("queries", F.explode(F.expr(f"sequence(first, first + {blocks - 1}L)")).alias("block"))
+    pairs = visits.join(index.hint("merge"), "block")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = None
@@ -156,7 +162,8 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 asked_ids, asked_values = arrays(group)
                 place = np.minimum(np.searchsorted(ids, asked_ids), len(ids) - 1)
                 own = np.where(ids[place] == asked_ids, place, -1)
-                found = [*slices.best(asked_values, own, k)]
+                parts = [slice(i, i + SCORED) for i in range(0, len(asked_ids), SCORED)]
+                found = [one for part in parts for one in slices.best(asked_values[part], own[part], k)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(np.repeat(asked_ids, [len(r) for r, _ in found])),

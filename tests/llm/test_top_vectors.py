@@ -14,6 +14,7 @@ def expected(vectors, queries, k):
 def test_equals_full_comparison(spark, monkeypatch):
     monkeypatch.setattr(tv, "BLOCK_ROWS", 100)
     monkeypatch.setattr(tv, "QUERY_GROUP", 7)
+    monkeypatch.setattr(tv, "SCORED", 3)
     rng = np.random.default_rng(3)
     values = rng.integers(-90, 90, (330, 5))
     values[50:120] = values[50]  # many ties
@@ -57,3 +58,10 @@ def test_large_components_and_several_lengths(spark, monkeypatch):
     # Which of several vectors beyond 64 bits comes first is settled by their true scores inside a block.
     inside = [r for r in sorted(found) if abs(r[3]) < 2**63 - 1]
     assert inside == [r for r in sorted(expected) if abs(r[3]) < 2**63 - 1]
+
+
+def test_queries_are_not_gathered_on_the_driver(spark, capsys):
+    vectors = tv.integer_vectors(spark.createDataFrame([(i, [float(i), 1.0]) for i in range(20)], "vec_id long, embedding array<float>"))
+    tv.top_vectors(vectors, vectors, 5).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
