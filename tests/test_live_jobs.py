@@ -4,6 +4,8 @@ import json
 import time
 from collections import Counter
 
+from pyspark.sql import Row
+
 from logtally.config import APP_ERROR_ALARM, BAN_ALARM
 from logtally.plans import players
 from logtally.plans.errors import error_minute_to_hour
@@ -45,6 +47,36 @@ def test_bans_after_failed_logins(spark, scratch):
     assert [tuple(r) for r in players.login_fail_then_ban(spark, scratch).collect()] == [(1, 50, "k", 40)]
 
 
+def test_only_roles_with_failures_keep_state():
+    class Run:
+        value, calls = None, 0
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value, self.calls = value, self.calls + 1
+
+        def clear(self):
+            self.value, self.calls = None, self.calls + 1
+
+    def login(mtime, result, offset=None):
+        return Row(mtime=mtime, is_ban=False, ingest_ts=None, topic="t", kafka_partition=0, kafka_offset=offset, result=result, ban_key=None)
+
+    follower = roles.FailStreak(3, 3600)
+    follower.run = Run()
+    steps = [
+        ([login(1, "ok")], None, 0),
+        ([login(3, "fail"), login(2, "ok")], (1, 3), 1),
+        # A missing offset comes last.
+        ([login(4, "fail"), login(4, "ok", 7)], (1, 4), 2),
+        ([login(5, "ok")], None, 3),
+    ]
+    for rows, value, calls in steps:
+        assert list(follower.handleInputRows((1,), iter(rows), None)) == []
+        assert (follower.run.value, follower.run.calls) == (value, calls)
+
+
 def test_an_idle_key_counts_from_zero(spark, scratch):
     seen = []
     # The second wait is longer than a key may be idle.
