@@ -24,31 +24,35 @@ from __future__ import annotations
 
 import json
 import os
-import sys
 import unicodedata
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.config import checkpoint_root
 from logtally.llm.tables import read_table, saved
-from logtally.llm.words import WordRows, chunks, small_batches
+from logtally.llm.words import small_batches
 
 END_ID = 1
 SHARD_TOKENS = 1 << 19
 MIN_COUNT = 16
 #: Words that a worker remembers with their tokens.
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 1_000_000
 #: Words given to the tokenizer at once; it keeps much more than ids for each of them.
-ENCODED_WORDS = 4096
+ENCODED_WORDS = 20_000
+#: Text whose distinct words are encoded together, and words whose ids are put in place at once.
+TEXT_BYTES = 1 << 25
+TAKEN_WORDS = 1 << 19
 CLOSING = ".,;:!?#$%&*"
 VOCABULARY = "word_bpe_49k.json"
 
@@ -62,68 +66,120 @@ class WordTokenizer:
     """Encodes texts with a word-level BPE of the ``tokenizers`` library, each distinct word once.
 
     Its vocabulary drops white space and never merges across it, so the ids of a text
-    are those of its words in a row.  Words of letters only skip the library's
-    normaliser and split pattern, which leave such a word whole and lower-case it.
+    are those of its words in a row.  Most words are letters with closing signs behind them.
+    The library leaves such letters and signs whole and lower-cases them, so they can skip its
+    normaliser and split pattern, many in one text: the last id of each is one that ends a word.
     """
 
     def __init__(self, definition: str):
         # A task has one core, and threads of the library would each keep memory of their own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit, Sequence
 
         self.full = Tokenizer.from_str(definition)
         self.full.encode_special_tokens = True
         parts = json.loads(definition)
-        bytes_only = [p for p in parts["pre_tokenizer"]["pretokenizers"] if p["type"] == "ByteLevel"][0]
-        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": bytes_only}))
+        self.plain = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": None}))
+        self.plain.pre_tokenizer = Sequence([CharDelimiterSplit(" "), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.plain.encode_special_tokens = True
+        vocabulary, suffix = parts["model"]["vocab"], parts["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for name, i in vocabulary.items() if name.endswith(suffix)]] = True
+        self.width = id_width(definition)
         self._forget()
-        self.table = WordRows(self._divide, limit=KNOWN_WORDS)
 
     def _forget(self) -> None:
-        self.ids = np.empty(0, np.uint32)
-        self.tokens = WordRows(self._tokenize, limit=sys.maxsize)
-
-    def _tokenize(self, words: list[str]) -> np.ndarray:
-        """Start and length of each word's ids in ``self.ids``."""
-        joined = "\n".join(words)
-        low = unicodedata.normalize("NFC", joined).lower().split("\n")
-        # Lower-casing a final sigma depends on its place in the word, which the library ignores.
-        plain = np.fromiter(map(str.isalpha, low), bool, len(low)) & ("\N{GREEK CAPITAL LETTER SIGMA}" not in joined)
-        ids: list[list[int]] = [[]] * len(words)
-        for tokenizer, texts, at in (
-            (self.plain, low, np.flatnonzero(plain).tolist()),
-            (self.full, words, np.flatnonzero(~plain).tolist()),
-        ):
-            for start in range(0, len(at), ENCODED_WORDS):
-                some = at[start : start + ENCODED_WORDS]
-                for i, got in zip(some, tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False), strict=True):
-                    ids[i] = got.ids
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))])
-        return np.stack([starts, lengths], axis=1)
-
-    def _divide(self, words: list[str]) -> np.ndarray:
-        """Token rows of a word and of the closing signs after it."""
-        if self.table.filled == 0:
-            self._forget()
-        pairs = []
-        for word in words:
-            stem = word.rstrip(CLOSING)
-            # A letter or digit ends its token, so closing signs after it are tokens of their own.
-            pairs.append((stem, word[len(stem) :]) if stem[-1:].isalnum() else (word, ""))
-        return self.tokens.lookup(pairs)[0].reshape(-1, 2)
-
-    def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
-        codes, counts = self.table.lookup(map(chunks, texts))
-        if not len(codes):
-            return [np.empty(0, np.uint32) for _ in counts]
-        starts, lengths = self.tokens.rows[self.table.rows[codes].ravel()].T
-        ends = np.cumsum(lengths)
-        ids = self.ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
-        cuts = np.concatenate([[0], ends])[2 * np.cumsum(counts)]
-        return np.split(ids, cuts[:-1])
+        """Only the empty word is known."""
+        self.known = pa.array([""])
+        self.ids = np.empty(0, self.width)
+        self.starts, self.lengths = np.zeros((2, 1), np.int64)
+
+    def _learn(self, words: pa.StringArray) -> None:
+        ids = [self.ids]
+        for start in range(0, len(words), ENCODED_WORDS):
+            some = words[start : start + ENCODED_WORDS]
+            ids.append(np.array(self.plain.encode_batch_fast([_joined(some)], add_special_tokens=False)[0].ids, self.width))
+        self.ids = np.concatenate(ids)
+        ends = np.flatnonzero(self.ends_word[self.ids]) + 1
+        self.known = pa.concat_arrays([self.known, words])
+        self.lengths = np.diff(ends, prepend=[0, 0])
+        self.starts = np.append(0, ends) - self.lengths
+
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Numbers of normalised words among the known ones."""
+        words = words.dictionary_encode()
+        if len(fresh := words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, self.known)))):
+            if len(self.known) + len(fresh) > KNOWN_WORDS:
+                self._forget()
+                fresh = words.dictionary.filter(pc.not_equal(words.dictionary, ""))
+            self._learn(fresh)
+        return pc.index_in(words.dictionary, self.known).to_numpy()[words.indices.to_numpy()]
+
+    def _word_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words, one after the other, and how many each has."""
+        # The library lower-cases each letter alone, so a sigma that ends a word is no exception.
+        low = unicodedata.normalize("NFC", _joined(words)).replace("\N{GREEK CAPITAL LETTER SIGMA}", "\N{GREEK SMALL LETTER SIGMA}").lower()
+        # Only letters that Python knows: Arrow and the library may follow a newer Unicode, and Python would not lower-case those.
+        plain = pa.array([word.rstrip(CLOSING).isalpha() for word in low.split(" ")])
+        low = pc.split_pattern(pa.array([low]), " ").flatten()
+        stems = pc.utf8_rtrim(low, CLOSING)
+        closing = pc.replace_substring_regex(low.filter(plain), f"^[^{CLOSING}]+", "")
+        places = self._places(pa.concat_arrays([stems.filter(plain), closing])).reshape(2, -1).T
+
+        others = self.full.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        others = [np.array(o.ids, self.width) for o in others]
+        plain = plain.to_numpy(zero_copy_only=False)
+        starts, lengths = np.zeros((2, len(words), 2), np.int64)
+        starts[plain], lengths[plain] = self.starts[places], self.lengths[places]
+        lengths[~plain, 0] = [len(o) for o in others]
+        starts[~plain, 0] = len(self.ids) + np.cumsum(lengths[~plain, 0]) - lengths[~plain, 0]
+        return _taken(np.concatenate([self.ids, *others]), starts.ravel(), lengths.ravel()), lengths.sum(axis=1)
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other, and how many each has; NULL has none."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        cuts = np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))
+        words = words.flatten().dictionary_encode()
+        if not len(words):
+            return np.empty(0, self.width), np.zeros(len(texts), np.int64)
+        ids, lengths = self._word_ids(words.dictionary)
+        starts, codes = np.cumsum(lengths) - lengths, words.indices.to_numpy()
+        # Parts bound the arrays that hold a value for every id.
+        parts = [codes[i : i + TAKEN_WORDS] for i in range(0, len(codes), TAKEN_WORDS)]
+        ends = np.append(0, np.cumsum(lengths[codes]))
+        return np.concatenate([_taken(ids, starts[p], lengths[p]) for p in parts]), np.diff(ends[cuts])
+
+
+def _joined(words: pa.StringArray) -> str:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), " ")[0].as_py()
+
+
+def _taken(ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``ids`` with the given starts and lengths, one after the other."""
+    ends = np.cumsum(lengths)
+    return ids[np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1])]
+
+
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps its known words from task to task."""
+    return WordTokenizer(definition)
+
+
+def _grouped(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order that puts equal pairs side by side, smaller pairs first, and the start of each group."""
+    bits, places = int(max(left.max(), right.max())).bit_length(), len(left).bit_length()
+    pairs = left.astype(np.uint64) << np.uint64(bits) | right
+    if 2 * bits + places <= 64:
+        # Sorting numbers that end in their place is faster than sorting places.
+        pairs = np.sort(pairs << np.uint64(places) | np.arange(len(pairs), dtype=np.uint64))
+        order = (pairs & np.uint64((1 << places) - 1)).astype(np.int64)
+        pairs >>= np.uint64(places)
+    else:
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+    return order, np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
 
 
 def compress(ids: np.ndarray, first_rule: int, min_count: int = MIN_COUNT):
@@ -131,34 +187,33 @@ def compress(ids: np.ndarray, first_rule: int, min_count: int = MIN_COUNT):
 
     Each pass replaces all pairs that occur at least ``min_count`` times, from left to
     right where they overlap; the next pass may pair the new symbols again.  It ends when no
-    pair is that frequent.
+    pair is that frequent.  A pass leaves no frequent pair of older symbols, so the next one only
+    counts pairs with a new symbol.
     """
     symbols = ids.astype(np.uint32)
-    rules = np.empty((0, 2), np.uint32)
-    while True:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        ordered = np.sort(pairs)
-        starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(pairs) else np.empty(0, int)
-        often = np.diff(np.append(starts, len(ordered))) >= min_count
-        chosen = ordered[starts[often]]
-        if not len(chosen):
+    rules, spans = np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
+    newest = 0
+    while len(at := np.flatnonzero((symbols[:-1] >= newest) | (symbols[1:] >= newest))):
+        left, right = symbols[at], symbols[at + 1]
+        order, starts = _grouped(left, right)
+        counts = np.diff(np.append(starts, len(order)))
+        often = counts >= min_count
+        if not often.any():
             break
-        first, second = np.zeros((2, int(symbols.max()) + 1), bool)
-        first[chosen >> np.uint64(32)], second[chosen & np.uint64(2**32 - 1)] = True, True
-        at = np.flatnonzero(first[symbols[:-1]] & second[symbols[1:]])
-        place = np.searchsorted(chosen, pairs[at])
-        found = chosen[np.minimum(place, len(chosen) - 1)] == pairs[at]
-        at, place = at[found], place[found]
+        chosen = order[starts[often]]
+        made = np.stack([left[chosen], right[chosen]], axis=1)
+        rule = np.full(len(at), -1)
+        rule[order[np.repeat(often, counts)]] = np.repeat(np.arange(len(made)), counts[often])
+        at, rule = at[rule >= 0], rule[rule >= 0]
         # In a run of overlapping pairs every second one is taken, beginning with the first.
         run = np.concatenate([[True], np.diff(at) > 1])
         taken = (at - np.maximum.accumulate(np.where(run, at, 0))) % 2 == 0
-        at, place = at[taken], place[taken]
-        symbols[at] = first_rule + len(rules) + place
+        at, rule = at[taken], rule[taken]
+        newest = first_rule + len(rules)
+        symbols[at] = newest + rule
         symbols = np.delete(symbols, at + 1)
-        rules = np.concatenate([rules, np.stack([chosen >> np.uint64(32), chosen & np.uint64(2**32 - 1)], 1).astype(np.uint32)])
-    spans = np.ones(len(rules), np.uint32)
-    for i, (a, b) in enumerate(rules.tolist()):
-        spans[i] = sum(spans[x - first_rule] if x >= first_rule else 1 for x in (a, b))
+        behind = np.append(spans, np.uint32(1))[np.where(made >= first_rule, made.astype(np.int64) - first_rule, len(spans))]
+        rules, spans = np.concatenate([rules, made]), np.concatenate([spans, behind.sum(axis=1, dtype=np.uint32)])
     return symbols, rules, spans
 
 
@@ -182,16 +237,26 @@ def decompress(
     return ids[start - skipped : stop - skipped]
 
 
+def sliced(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices with about ``TEXT_BYTES`` of text, which bounds the arrays that hold a value for every word."""
+    ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(ends // TEXT_BYTES, prepend=-1))
+    for start, stop in zip(starts, np.append(starts[1:], len(ends)), strict=True):
+        yield batch.slice(start, stop - start)
+
+
 def encoded(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, ids`` of each row of ``docs`` (``doc_id, text``): token ids in little-endian binary, two or four bytes each."""
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    width = id_width(definition.value)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
-        for batch in small_batches(batches):
-            ids = [i.astype(width).tobytes() for i in tokenizer.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        tokenizer = worker_tokenizer(definition.value)
+        for batch in batches:
+            for some in sliced(batch):
+                ids, counts = tokenizer.encode(some["text"])
+                cuts = np.append(0, np.cumsum(counts)) * ids.itemsize
+                binary = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(counts), [None, pa.py_buffer(cuts), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([some["doc_id"], binary.cast(pa.binary())], ["doc_id", "ids"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(encode, "doc_id long, ids binary")
@@ -245,30 +310,25 @@ def write_tokens(
     ordered.mapInArrow(pack, SHARD_SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
-def _shard_arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    rules, spans, symbols = (np.frombuffer(row[k], "<u4") for k in ("rules", "spans", "symbols"))
-    return symbols, rules.reshape(-1, 2), spans, row["first_rule"]
+def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[pa.Array], np.ndarray, np.ndarray]]:
+    """Of each shard: the columns ``part, shard, doc_id, offset``, all token ids, and where documents begin and end in them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = {name: batch[name][i] for name in batch.schema.names}
+            rules, spans, symbols = (np.frombuffer(row[k].as_buffer(), "<u4") for k in ("rules", "spans", "symbols"))
+            ids = decompress(symbols, rules.reshape(-1, 2), spans, row["first_rule"].as_py())
+            cuts = np.append(0, np.cumsum(row["lengths"].values.to_numpy()))
+            n = len(cuts) - 1
+            yield [pa.repeat(row["part"], n), pa.repeat(row["shard"], n), row["doc_ids"].values, pa.array(cuts[:-1])], ids, cuts
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """``part, shard, doc_id, offset, ids`` of each document; ``offset`` counts the shard's tokens before it."""
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = decompress(*_shard_arrays(row))
-                ends = np.cumsum(row["lengths"])
-                n = len(ends)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([row["part"]] * n, pa.int32()),
-                        pa.array([row["shard"]] * n, pa.int32()),
-                        pa.array(row["doc_ids"], pa.int64()),
-                        pa.array(ends - row["lengths"], pa.int64()),
-                        pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(ids.astype(np.int32))),
-                    ],
-                    ["part", "shard", "doc_id", "offset", "ids"],
-                )
+        for columns, ids, cuts in _documents(batches):
+            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*columns, lists], ["part", "shard", "doc_id", "offset", "ids"])
 
     files = spark.read.schema(SHARD_SCHEMA).parquet(path)
     return files.mapInArrow(decode, "part int, shard int, doc_id long, offset long, ids array<int>")
@@ -282,21 +342,16 @@ def token_table(spark: SparkSession, path: str) -> DataFrame:
     """
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch["ids"]
-            ids, cuts = lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy()
-            crc = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
-            columns = [batch[c] for c in ("part", "shard", "doc_id", "offset")]
+        for columns, ids, cuts in _documents(batches):
+            data = memoryview(ids.astype("<u4"))
+            crc = [zlib.crc32(data[a:b]) for a, b in pairwise(cuts.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(np.diff(cuts), pa.int64()), pa.array(crc, pa.int64())],
+                [*columns, pa.array(np.diff(cuts)), pa.array(crc, pa.int64())],
                 ["part", "shard", "doc_id", "offset", "n_tokens", "ids_crc32"],
             )
 
-    shards = (
-        spark.read.schema(SHARD_SCHEMA)
-        .parquet(path)
-        .select("part", "shard", F.expr("aggregate(lengths, 0L, (a, x) -> a + x)").alias("tokens"))
-    )
+    files = spark.read.schema(SHARD_SCHEMA).parquet(path)
+    shards = files.select("part", "shard", F.expr("aggregate(lengths, 0L, (a, x) -> a + x)").alias("tokens"))
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     parts = shards.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     part_starts = parts.select("part", F.coalesce(F.sum("tokens").over(before.orderBy("part")), F.lit(0)).alias("base"))
@@ -306,8 +361,7 @@ def token_table(spark: SparkSession, path: str) -> DataFrame:
     )
     schema = "part int, shard int, doc_id long, offset long, n_tokens long, ids_crc32 long"
     return (
-        read_tokens(spark, path)
-        .mapInArrow(digest, schema)
+        files.mapInArrow(digest, schema)
         .join(starts, ["part", "shard"])
         .select("doc_id", (F.col("base") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
     )
